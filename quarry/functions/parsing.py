@@ -82,3 +82,13 @@ def strip_accents(c) -> Column:
 def word_count(c) -> Column:
     """Number of maximal runs of non-white-space characters."""
     return F.regexp_count(F.coalesce(col_of(c), F.lit("")), F.lit(r"\S+"))
+
+
+def exact_avg(c, scale: int = 2) -> Column:
+    """Mean as an exact decimal (sum / count with 14 places kept).
+
+    Rounding a mean to 2 or 4 places after a binary floating mean can land on
+    the wrong side of a tie; this keeps ``.xx5`` means exact.
+    """
+    x = col_of(c)
+    return F.try_divide(F.sum(x.cast(DecimalType(24, scale))), F.count(x).cast(DecimalType(20, 0)))
