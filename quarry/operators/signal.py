@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-ZERO = F.lit(0.0).cast(FloatType())
+
+def _zero() -> Column:
+    return F.lit(0.0).cast(FloatType())
 
 
 def fit_length(samples: Column, n: Column) -> Column:
     """First ``n`` samples, or the samples followed by zeros up to ``n``."""
     size = F.size(samples)
     return F.when(size >= n, F.slice(samples, 1, n)).otherwise(
-        F.concat(samples, F.array_repeat(ZERO, n - size)))
+        F.concat(samples, F.array_repeat(_zero(), n - size)))
 
 
 def fit_clip_length(clips: DataFrame, seconds: float = 1.0) -> DataFrame:
