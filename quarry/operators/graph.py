@@ -3,7 +3,7 @@
 Components use the alternating large-star / small-star rounds of Kiveris et
 al. (2014): every round is two joins and aggregates over the edge table, the
 number of rounds grows with log² of the component size (not its diameter),
-and each round is checkpointed to the cluster's checkpoint folder so lineage
+and each round is written below the cluster's checkpoint folder so lineage
 stays short and a lost executor recomputes one round only.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import LineageCutter
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -42,13 +42,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Self-loops are ignored; nodes are those on some edge.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = (edges.where(F.col("src") != F.col("dst"))
-               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-               .distinct().checkpoint())
+    cutter = LineageCutter(edges.sparkSession, "components")
+    current = cutter.cut(edges.where(F.col("src") != F.col("dst"))
+                         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                         .distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = cutter.cut(_small_star(_large_star(current)))
         changed = (nxt.exceptAll(current).limit(1).count()
                    + current.exceptAll(nxt).limit(1).count())
         current = nxt
@@ -57,3 +56,51 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     labels = _both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
     return labels.select(F.col("src").alias("node"),
                          F.least("src", "m").alias("component"))
+
+
+def louvain_communities(edges: DataFrame, weight: str = "weight", resolution: float = 1.0,
+                        max_rounds: int = 30, seed: int = 7) -> DataFrame:
+    """(node, community) from parallel Louvain local moving on a weighted undirected graph.
+
+    Every round, each node scores each neighbouring community by the
+    modularity gain k_in(C) - resolution * k_i * tot(C) / 2m (Blondel et al.
+    2008) and the best community wins (ties to the smallest id).  Only a
+    hash-chosen half of the nodes may move in a round, which stops pairs of
+    nodes from swapping forever; rounds stop when nothing moves.  Every
+    step is a join or aggregate over the edge table, and each round is
+    written to the checkpoint folder.  Community ids are the smallest node id that ever led it.
+    """
+    cutter = LineageCutter(edges.sparkSession, "louvain")
+    und = (edges.where(F.col("src") != F.col("dst"))
+           .select("src", "dst", F.col(weight).cast("double").alias("w"))
+           .where(F.col("w").isNotNull() & (F.col("w") > 0)))
+    both = cutter.cut(und.union(und.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
+    degree = cutter.cut(both.groupBy("src").agg(F.sum("w").alias("k")).withColumnRenamed("src", "node"))
+    two_m = degree.select(F.sum("k")).first()[0] or 0.0
+    if two_m == 0:
+        return degree.select("node", F.col("node").alias("community"))
+    labels = degree.select("node", F.col("node").alias("community"), "k")
+    for rnd in range(max_rounds):
+        tot = labels.groupBy("community").agg(F.sum("k").alias("tot"))
+        nbr = (both.join(labels.select(F.col("node").alias("dst"), F.col("community").alias("c")), "dst")
+               .groupBy("src", "c").agg(F.sum("w").alias("k_in")))
+        me = labels.select(F.col("node").alias("src"), F.col("community").alias("own"), "k")
+        cand = (nbr.join(me, "src").join(tot.withColumnRenamed("community", "c"), "c")
+                .withColumn("tot_wo", F.col("tot") - F.when(F.col("c") == F.col("own"), F.col("k"))
+                            .otherwise(0.0))
+                .withColumn("gain", F.col("k_in") - resolution * F.col("k") * F.col("tot_wo") / two_m))
+        best = cand.groupBy("src").agg(
+            F.min_by("c", F.struct(-F.col("gain"), F.col("c"))).alias("best"),
+            F.max("gain").alias("best_gain"),
+            F.max(F.when(F.col("c") == F.col("own"), F.col("gain"))).alias("own_gain"))
+        movable = (F.xxhash64(F.col("src"), F.lit(seed), F.lit(rnd)) % 2) == 0
+        moves = best.where(movable & (F.col("best_gain") > F.coalesce(F.col("own_gain"), F.lit(0.0)) + 1e-12))
+        moves = moves.select(F.col("src").alias("node"), F.col("best").alias("new"))
+        nxt = cutter.cut(labels.join(moves, "node", "left")
+                         .select("node", F.coalesce("new", "community").alias("community"), "k"))
+        moved = nxt.join(labels.select("node", F.col("community").alias("old")), "node") \
+            .where(F.col("community") != F.col("old")).limit(1).count()
+        labels = nxt
+        if moved == 0 and rnd > 0:
+            break
+    return labels.select("node", "community")

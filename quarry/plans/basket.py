@@ -14,7 +14,8 @@ from pyspark.sql.types import DoubleType, LongType
 from quarry.functions.parsing import norm_category, strip_ws
 from quarry.functions.statmath import student_t_two_sided_p
 from quarry.operators import basket as ops
-from quarry.operators.graph import connected_components
+from quarry.operators.graph import connected_components, louvain_communities
+from quarry.operators.growth import growth_fit
 from quarry.plans.orders import read_clean_lines
 from quarry.session import output_root
 from quarry.sources.sinks import write_and_reload, write_table
@@ -112,10 +113,24 @@ def cluster_pair_metrics_of(lines: DataFrame, clusters: DataFrame) -> DataFrame:
     return ops.pair_metrics(mapped, item="cluster", names=("cluster_a", "cluster_b"))
 
 
+def communities(spark: SparkSession, base: str, resolution: float = 1.0) -> DataFrame:
+    edges = ops.affinity_edges(ops.pair_metrics(read_clean_lines(spark, base)))
+    return louvain_communities(edges.select("src", "dst", F.col("lift").alias("weight")),
+                               resolution=resolution)
+
+
+def product_communities(spark: SparkSession, base: str, resolution: float = 1.0) -> DataFrame:
+    """Louvain communities of products on the lift graph, with the number of communities."""
+    comm = communities(spark, base, resolution).cache()
+    count = comm.select(F.count_distinct("community")).first()[0]
+    return comm.select(F.col("node").alias("product_id"), "community",
+                       F.lit(count).cast(LongType()).alias("communities"))
+
+
 def cluster_pair_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Pair metrics between the product components (macro communities)."""
-    clusters = product_components(spark, base).select(
-        "product_id", F.col("macro_community").alias("cluster"))
+    """Pair metrics between the Louvain product communities."""
+    clusters = communities(spark, base).select(
+        F.col("node").alias("product_id"), F.col("community").alias("cluster"))
     return cluster_pair_metrics_of(read_clean_lines(spark, base), clusters)
 
 
@@ -172,7 +187,8 @@ def revenue_t_test(spark: SparkSession, base: str, group_a: str = "bar",
     sp2 = ((F.col("n_a") - 1) * F.col("var_a") + (F.col("n_b") - 1) * F.col("var_b")) / df
     t = F.try_divide(F.col("mean_a") - F.col("mean_b"),
                      F.sqrt(sp2 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b"))))
-    p_value = F.udf(student_t_two_sided_p, DoubleType())
+    # One aggregated row reaches this Python function.
+    p_value = F.udf(lambda t_, df_: student_t_two_sided_p(t_, df_), DoubleType())
     out = stats.select("n_a", "n_b", "mean_a", "mean_b",
                        F.when(ok, t).alias("t"), F.when(ok, df).cast(LongType()).alias("df"))
     out = out.withColumn("p_value", p_value(F.col("t"), F.col("df").cast(DoubleType())))
@@ -192,3 +208,10 @@ def extreme_store_groups(spark: SparkSession, base: str) -> DataFrame:
                          (F.col("top_mean") - F.col("bottom_mean")).alias("difference"),
                          F.when(F.col("bottom_mean") != 0,
                                 F.col("top_mean") / F.col("bottom_mean")).alias("ratio"))
+
+
+def order_growth_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Exponential fit of the cumulative distinct orders per store category."""
+    lines = lines_with_store(spark, base).where(F.col("store_category").isNotNull())
+    return growth_fit(lines, "store_category", "order_date", "order_id").withColumnRenamed(
+        "store_category", "category")

@@ -57,3 +57,25 @@ def output_root(spark: SparkSession) -> str:
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path.rstrip("/")
+
+
+class LineageCutter:
+    """Writes intermediate tables of one iterative job below the checkpoint folder.
+
+    Reading a written table back starts a fresh plan, so an iteration's plan
+    does not grow with the number of rounds, and a lost executor only
+    recomputes the current round.  Each cutter owns a folder unique to its run.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        import uuid
+
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+        self.step = 0
+
+    def cut(self, df):
+        self.step += 1
+        path = f"{self.root}/step-{self.step:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
