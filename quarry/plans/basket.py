@@ -7,7 +7,7 @@ jobs that publish a table write it below the output folder (argument, else
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -215,3 +215,42 @@ def order_growth_fit(spark: SparkSession, base: str) -> DataFrame:
     lines = lines_with_store(spark, base).where(F.col("store_category").isNotNull())
     return growth_fit(lines, "store_category", "order_date", "order_id").withColumnRenamed(
         "store_category", "category")
+
+
+def product_dimension(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Products with their class, Louvain community (named by its leading category and
+    size rank), connected component, mean sales per selling day and 2024 sales.
+
+    The affinity edges are computed once and written below the checkpoint folder;
+    both graph passes read them.
+    """
+    from quarry.session import LineageCutter
+
+    lines = read_clean_lines(spark, base)
+    products = read_table(spark, base, "products")
+    edges = LineageCutter(spark, "product_dimension").cut(
+        ops.affinity_edges(ops.pair_metrics(lines)))
+    comm = louvain_communities(edges.select("src", "dst", F.col("lift").alias("weight")))
+    comps = connected_components(edges.select("src", "dst"))
+    classes = ops.classify_items(ops.item_frequency(lines), ops.share_of_wallet(lines), products)
+    cats = products.select("product_id", norm_category("category").alias("_cat"))
+    sized = (comm.join(cats, comm["node"] == cats["product_id"], "left")
+             .groupBy("community").agg(F.count(F.lit(1)).alias("_size"),
+                                       F.mode("_cat", True).alias("_lead")))
+    named = sized.select("community", F.concat_ws(
+        " ", F.coalesce("_lead", F.lit("mixed")),
+        F.row_number().over(Window.partitionBy("_lead").orderBy(F.col("_size").desc(), "community"))
+        .cast("string")).alias("cluster_name"))
+    sales = lines.groupBy("product_id").agg(
+        (F.sum("revenue") / F.count_distinct("order_date")).cast(DoubleType()).alias("sales_per_day"),
+        F.sum(F.when(F.year("order_date") == 2024, F.col("revenue"))).cast(DoubleType()).alias("sales_2024"))
+    dim = (products.join(classes.drop("category_item"), "product_id", "left")
+           .join(comm.select(F.col("node").alias("product_id"), "community"), "product_id", "left")
+           .join(named, "community", "left")
+           .join(comps.select(F.col("node").alias("product_id"),
+                              F.col("component").alias("macro_community")), "product_id", "left")
+           .join(sales, "product_id", "left"))
+    return write_and_reload(spark, dim.select(
+        "product_id", "category", "product_name", "list_price", "frequency_items", "share_of_wallet",
+        "classification_items", "community", "cluster_name", "macro_community", "sales_per_day",
+        "sales_2024"), _out(spark, out_dir, "dim_product"))

@@ -216,3 +216,10 @@ def hybrid_forecast_report(spark: SparkSession, base: str, year: int = 2023) ->
                     F.percentile("erro_final", 0.25).over(every).alias("p25"),
                     F.percentile("erro_final", 0.5).over(every).alias("p50"),
                     F.percentile("erro_final", 0.75).over(every).alias("p75"))
+
+
+def stationarity_test(spark: SparkSession, base: str) -> DataFrame:
+    """Augmented Dickey-Fuller test per department; stationary below the 5% critical value."""
+    from quarry.operators.stationarity import adf_test
+
+    return adf_test(series(spark, base).select(K, D, V), [K], D, V)
