@@ -61,3 +61,91 @@ def clip_power_db(clips: DataFrame, floor_db: float = 80.0, amin: float = 1e-10)
                     lambda x, r: F.greatest(10.0 * F.log10(F.greatest(x * x, F.lit(amin))) - r,
                                             F.lit(-floor_db)).cast(FloatType()))
     return clips.select("clip_id", db.alias("db"))
+
+
+def resample(samples: Column, rate: Column, target: int) -> Column:
+    """Linear-interpolation resampling of ``samples`` from ``rate`` to ``target`` Hz.
+
+    The lambda reads the input column by index (O(1) per output sample).
+    """
+    n_in = F.size(samples)
+    n_out = F.greatest(F.lit(1), F.round(n_in * F.lit(target) / rate).cast("int"))
+    step = rate.cast("double") / F.lit(float(target))
+
+    def at(j):
+        pos = j * step
+        i0 = F.least(F.floor(pos).cast("int"), n_in - 1)
+        i1 = F.least(i0 + 1, n_in - 1)
+        frac = pos - F.floor(pos)
+        x0, x1 = F.get(samples, i0), F.get(samples, i1)
+        return (x0 + (x1 - x0) * frac).cast(FloatType())
+
+    return F.when(n_in > 0, F.transform(F.sequence(F.lit(0), n_out - 1), at))
+
+
+def prepare_clips(clips: DataFrame, target_rate: int = 16000) -> DataFrame:
+    """Clips resampled to ``target_rate`` (the stored clips are already mono)."""
+    resampled = clips.select(
+        "clip_id", F.when(F.col("sample_rate") == target_rate, F.col("samples"))
+        .otherwise(resample(F.col("samples"), F.col("sample_rate"), target_rate)).alias("_out"))
+    # The new rate is attached in a later projection: naming it in the same
+    # SELECT would let the lambda above resolve 'sample_rate' to the new value.
+    return resampled.select("clip_id", F.lit(target_rate).alias("sample_rate"),
+                            F.col("_out").alias("samples"))
+
+
+def frame_rms(samples: Column, frame: int = 2048, hop: int = 512) -> Column:
+    """Root mean square of each frame (frames start every ``hop`` samples)."""
+    n = F.size(samples)
+    frames = F.greatest(F.lit(1), F.floor((n - 1) / hop).cast("int") + 1)
+    return F.transform(F.sequence(F.lit(0), frames - 1), lambda f: F.sqrt(
+        F.aggregate(F.slice(samples, f * hop + 1, frame), F.lit(0.0),
+                    lambda acc, x: acc + x * x) / frame))
+
+
+def frame_zero_crossings(samples: Column, frame: int = 2048, hop: int = 512) -> Column:
+    """Share of sign changes between neighbouring samples in each frame."""
+    n = F.size(samples)
+    frames = F.greatest(F.lit(1), F.floor((n - 1) / hop).cast("int") + 1)
+
+    def zcr(f):
+        piece = F.slice(samples, f * hop + 1, frame)
+        pairs = F.arrays_zip(F.slice(piece, 1, F.size(piece) - 1), F.slice(piece, 2, F.size(piece)))
+        flips = F.aggregate(pairs, F.lit(0), lambda acc, p: acc + F.when(
+            (p["0"] >= 0) != (p["1"] >= 0), 1).otherwise(0))
+        return flips / F.greatest(F.size(piece) - 1, F.lit(1))
+
+    return F.transform(F.sequence(F.lit(0), frames - 1), zcr)
+
+
+def trim_silence(clips: DataFrame, top_db: float = 30.0, frame: int = 2048, hop: int = 512) -> DataFrame:
+    """Cut leading and trailing frames quieter than ``top_db`` below the loudest frame."""
+    staged = clips.select("clip_id", "sample_rate", "samples",
+                          frame_rms(F.col("samples"), frame, hop).alias("_rms"))
+    staged = staged.withColumn("_ref", F.array_max("_rms"))
+    loud = F.transform("_rms", lambda r, i: F.when(
+        (F.col("_ref") > 0) & (20 * F.log10(F.greatest(r, F.lit(1e-10)) / F.col("_ref")) > -top_db), i))
+    staged = staged.withColumn("_idx", F.filter(loud, lambda i: i.isNotNull()))
+    first = F.array_min("_idx")
+    last = F.array_max("_idx")
+    start = first * hop
+    end = F.least(F.size("samples"), last * hop + frame)
+    return staged.select("clip_id", "sample_rate",
+                         F.when(F.size("_idx") > 0, F.slice("samples", start + 1, end - start))
+                         .otherwise(F.array().cast(ArrayType(FloatType()))).alias("samples"),
+                         F.coalesce(start, F.lit(0)).alias("start_sample"),
+                         F.coalesce(end, F.lit(0)).alias("end_sample"))
+
+
+def frame_pooling(clips: DataFrame, frame: int = 2048, hop: int = 512) -> DataFrame:
+    """Mean, sum and max over time of frame RMS and zero-crossing rate per clip."""
+    feats = clips.select("clip_id", frame_rms(F.col("samples"), frame, hop).alias("rms"),
+                         frame_zero_crossings(F.col("samples"), frame, hop).alias("zcr"))
+    rows = []
+    for name in ("rms", "zcr"):
+        c = F.col(name)
+        total = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x)
+        rows.append(F.struct(F.lit(name).alias("feature"), (total / F.size(c)).alias("mean"),
+                             total.alias("sum"), F.array_max(c).alias("max"),
+                             F.size(c).alias("frames")))
+    return feats.select("clip_id", F.explode(F.array(*rows)).alias("p")).select("clip_id", "p.*")

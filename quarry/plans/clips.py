@@ -81,3 +81,15 @@ def repeat_clips(spark: SparkSession, base: str) -> DataFrame:
 
 def clip_power_db(spark: SparkSession, base: str) -> DataFrame:
     return signal.clip_power_db(clips(spark, base))
+
+
+def prepare_clips(spark: SparkSession, base: str, target_rate: int = 16000) -> DataFrame:
+    return signal.prepare_clips(clips(spark, base), target_rate)
+
+
+def trim_silence(spark: SparkSession, base: str, top_db: float = 30.0) -> DataFrame:
+    return signal.trim_silence(clips(spark, base), top_db)
+
+
+def frame_pooling(spark: SparkSession, base: str) -> DataFrame:
+    return signal.frame_pooling(clips(spark, base))

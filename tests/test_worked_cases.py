@@ -140,3 +140,26 @@ def test_status_changes_example(spark):
 def test_root_tone(spark, label, tone):
     df = spark.createDataFrame([(label,)], "l string")
     assert df.select(datasets.root_tone(F.col("l")).alias("t")).first().t == tone
+
+
+def test_resample_and_trim(spark):
+    from quarry.operators import signal
+
+    clips = spark.createDataFrame(
+        [(1, 2, [0.0, 1.0, 2.0, 3.0]), (2, 1, [0.0, 0.0, 0.0, 0.0])],
+        "clip_id long, sample_rate int, samples array<float>")
+    out = {r.clip_id: r.samples for r in signal.prepare_clips(clips, 1).collect()}
+    assert out[1] == [0.0, 2.0] and out[2] == [0.0, 0.0, 0.0, 0.0]
+    # a quiet lead-in, a loud middle and a quiet tail (made-up samples)
+    samples = [0.0001] * 8 + [0.5, -0.5] * 4 + [0.0001] * 8
+    clip = spark.createDataFrame([(1, 8, samples)], "clip_id long, sample_rate int, samples array<float>")
+    r = signal.trim_silence(clip, top_db=30, frame=4, hop=4).first()
+    assert (r.start_sample, r.end_sample) == (8, 16)
+
+
+def test_power_db_peak_is_zero(spark):
+    from quarry.operators import signal
+
+    clip = spark.createDataFrame([(1, [0.5, -1.0, 0.0, 0.001])], "clip_id long, samples array<float>")
+    db = signal.clip_power_db(clip).first().db
+    assert max(db) == 0.0 and min(db) == -80.0 and abs(db[0] - (-6.0206)) < 1e-3
