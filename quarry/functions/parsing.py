@@ -23,9 +23,13 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from the edges of text: ASCII white space and no-break space.
+EDGE_SPACE = " \t\n\r\f\v\u00a0"
+
+
 def strip_ws(c) -> Column:
     """Remove edge white space of any kind (spaces, tabs, newlines, no-break)."""
-    return F.regexp_replace(col_of(c), r"^[\s ]+|[\s ]+$", "")
+    return F.btrim(col_of(c), F.lit(EDGE_SPACE))
 
 
 def blank_to_null(c) -> Column:

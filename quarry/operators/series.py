@@ -82,17 +82,17 @@ def long_form(wide: DataFrame, ids: list[str], columns: dict[str, tuple], names:
             .select(*ids, *[F.col(f"_e.{n}").alias(n) for n in names], F.col(f"_e.{value}").alias(value)))
 
 
-def lag_features(series: DataFrame, lags=LAGS, keys=KEYS, date=DATE, value=VALUE, wide: bool = False) -> DataFrame:
+def lag_features(series: DataFrame, lags=LAGS, keys=KEYS, date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """Long form (keys, date, lag, value): the series ``lag`` days earlier."""
     w = ordered(keys, date)
     wide = series.select(*keys, date, *[F.lag(value, k).over(w).alias(f"_l{k}") for k in lags])
-    if wide:
+    if as_wide:
         return wide
     return long_form(wide, [*keys, date], {f"_l{k}": (int(k),) for k in lags}, ["lag"])
 
 
 def shifted_rolling_means(series: DataFrame, shifts=SHIFTS, windows=WINDOWS, keys=KEYS,
-                          date=DATE, value=VALUE, wide: bool = False) -> DataFrame:
+                          date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """Mean of the ``window`` days ending ``shift`` days back; NULL unless all exist."""
     w = ordered(keys, date)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,7 +103,7 @@ def shifted_rolling_means(series: DataFrame, shifts=SHIFTS, windows=WINDOWS, key
             total = F.lag("_cs", s).over(w) - F.coalesce(F.lag("_cs", s + n).over(w), F.lit(0.0))
             cols[f"_m{s}_{n}"] = F.when(F.col("_pos") > s + n - 1, total / n)
     wide = base.select(*keys, date, *[c.alias(k) for k, c in cols.items()])
-    if wide:
+    if as_wide:
         return wide
     return long_form(wide, [*keys, date],
                      {f"_m{s}_{n}": (int(s), int(n)) for s in shifts for n in windows},
@@ -111,14 +111,14 @@ def shifted_rolling_means(series: DataFrame, shifts=SHIFTS, windows=WINDOWS, key
 
 
 def shifted_growth(series: DataFrame, shift: int = 365, windows=WINDOWS, keys=KEYS,
-                   date=DATE, value=VALUE, wide: bool = False) -> DataFrame:
+                   date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """100 * (x[t-shift] / x[t-shift-w] - 1); NULL on a zero divisor or missing day."""
     w = ordered(keys, date)
     now = F.lag(value, shift).over(w)
     cols = {f"_g{n}": 100.0 * (F.try_divide(now, F.lag(value, shift + n).over(w)) - 1.0)
             for n in windows}
     wide = series.select(*keys, date, *[c.alias(k) for k, c in cols.items()])
-    if wide:
+    if as_wide:
         return wide
     return long_form(wide, [*keys, date], {f"_g{n}": (int(n),) for n in windows}, ["window"])
 
@@ -129,19 +129,19 @@ def _whole_units(value: str) -> Column:
 
 
 def shifted_change(series: DataFrame, shift: int = 365, windows=WINDOWS, keys=KEYS,
-                   date=DATE, value=VALUE, wide: bool = False) -> DataFrame:
+                   date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """y[t-shift] - y[t-shift-w] for whole-unit values y."""
     w = ordered(keys, date)
     base = series.withColumn("_y", _whole_units(value))
     cols = {f"_c{n}": F.lag("_y", shift).over(w) - F.lag("_y", shift + n).over(w) for n in windows}
     wide = base.select(*keys, date, *[c.alias(k) for k, c in cols.items()])
-    if wide:
+    if as_wide:
         return wide
     return long_form(wide, [*keys, date], {f"_c{n}": (int(n),) for n in windows}, ["window"])
 
 
 def shifted_std(series: DataFrame, shift: int = 365, windows=WINDOWS, keys=KEYS,
-                date=DATE, value=VALUE, wide: bool = False) -> DataFrame:
+                date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """Sample std of the ``w`` whole-unit values ending ``shift`` days back.
 
     Computed exactly from integer running sums of y and y².
@@ -160,7 +160,7 @@ def shifted_std(series: DataFrame, shift: int = 365, windows=WINDOWS, keys=KEYS,
         cols[f"_s{n}"] = (F.when(F.col("_pos") > shift + n - 1, F.sqrt(F.greatest(var, F.lit(0.0))))
                           if var is not None else F.lit(None).cast(DoubleType()))
     wide = base.select(*keys, date, *[c.alias(k) for k, c in cols.items()])
-    if wide:
+    if as_wide:
         return wide
     return long_form(wide, [*keys, date], {f"_s{n}": (int(n),) for n in windows}, ["window"])
 
@@ -174,7 +174,7 @@ def _ewm_terms(alpha: float, tol: float = 1e-18) -> int:
 
 
 def ewm_features(series: DataFrame, alphas=EWM_ALPHAS, lags=EWM_LAGS, keys=KEYS,
-                 date=DATE, value=VALUE, wide: bool = False) -> DataFrame:
+                 date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """Exponentially weighted mean of x[t-L-i], i >= 0, with weights (1-alpha)^i.
 
     Older terms than those whose weight falls below 1e-18 change no double, so
@@ -199,7 +199,7 @@ def ewm_features(series: DataFrame, alphas=EWM_ALPHAS, lags=EWM_LAGS, keys=KEYS,
     names = {f"_e{j}_{L}": (float(a), int(L)) for j, a in enumerate(alphas) for L in lags}
     wide = ewm.select(*keys, date, *[F.lag(f"_e{j}", L).over(w).alias(f"_e{j}_{L}")
                                      for j, a in enumerate(alphas) for L in lags])
-    if wide:
+    if as_wide:
         return wide
     return long_form(wide, [*keys, date], names, ["alpha", "lag"])
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import DMY_PATTERN, BRL_PATTERN, parse_brl, parse_dmy, strip_ws
+from quarry.functions.parsing import BRL_PATTERN, DMY_PATTERN, strip_ws
 from quarry.session import output_root
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
@@ -20,26 +20,30 @@ FACT_COLUMNS = ["order_id", "order_date", "user_id", "product_id", "revenue"]
 
 
 def parse_order_lines(raw: DataFrame) -> DataFrame:
-    """Type raw lines and say why a line is rejected (``reject_reason`` NULL = accepted)."""
-    date_txt, revenue_txt = strip_ws("order_date"), strip_ws("revenue")
-    parsed_date, parsed_revenue = parse_dmy("order_date"), parse_brl("revenue")
-    reason = (F.when(F.col("order_date").isNull(), F.lit("missing date"))
-              .when(~date_txt.rlike(DMY_PATTERN), F.lit("date not d/m/yyyy"))
-              .when(parsed_date.isNull(), F.lit("impossible date"))
-              .when(F.col("revenue").isNull(), F.lit("missing revenue"))
-              .when(~revenue_txt.rlike(BRL_PATTERN), F.lit("revenue not money text"))
-              .when(parsed_revenue.isNull(), F.lit("revenue out of range"))
+    """Type raw lines and say why a line is rejected (``reject_reason`` NULL = accepted).
+
+    The trimmed text and the pattern checks are computed once in their own
+    projections; the parsed values and the reason reuse them.
+    """
+    text = raw.select("order_id", "user_id", "product_id",
+                      F.col("order_date").alias("raw_order_date"), F.col("revenue").alias("raw_revenue"),
+                      strip_ws("order_date").alias("_d"), strip_ws("revenue").alias("_r"))
+    checked = text.select("*", F.col("_d").rlike(DMY_PATTERN).alias("_d_ok"),
+                          F.col("_r").rlike(BRL_PATTERN).alias("_r_ok"))
+    number = F.translate(F.regexp_replace("_r", r"\.", ""), ",", ".")
+    typed = checked.select(
+        "*", F.when(F.col("_d_ok"), F.try_to_date("_d", "d/M/yyyy")).alias("parsed_date"),
+        F.when(F.col("_r_ok"), number.try_cast("decimal(18,2)")).alias("parsed_revenue"))
+    reason = (F.when(F.col("raw_order_date").isNull(), F.lit("missing date"))
+              .when(~F.col("_d_ok"), F.lit("date not d/m/yyyy"))
+              .when(F.col("parsed_date").isNull(), F.lit("impossible date"))
+              .when(F.col("raw_revenue").isNull(), F.lit("missing revenue"))
+              .when(~F.col("_r_ok"), F.lit("revenue not money text"))
+              .when(F.col("parsed_revenue").isNull(), F.lit("revenue out of range"))
               .when(F.col("user_id").isNull(), F.lit("missing user"))
               .when(F.col("product_id").isNull(), F.lit("missing product")))
-    return raw.select(
-        "order_id",
-        parsed_date.alias("parsed_date"),
-        "user_id", "product_id",
-        parsed_revenue.alias("parsed_revenue"),
-        F.col("order_date").alias("raw_order_date"),
-        F.col("revenue").alias("raw_revenue"),
-        reason.alias("reject_reason"),
-    )
+    return typed.select("order_id", "parsed_date", "user_id", "product_id", "parsed_revenue",
+                        "raw_order_date", "raw_revenue", reason.alias("reject_reason"))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from quarry.operators import auctions as lots
 from quarry.operators import listings as cards
 from quarry.operators import vehicles as prices
 from quarry.plans.orders import FACT_COLUMNS, accepted_lines, log_counts, parse_order_lines, rejected_lines
+from quarry.functions.parsing import strip_ws
 from quarry.sources.tables import read_stream
 
 
@@ -111,7 +112,7 @@ def ingest_listing_files(spark: SparkSession, landing: str, raw_path: str, cards
     order = F.struct(-F.unix_micros(F.col("datetime_update").cast("timestamp")),
                      F.col("price").isNull(), F.col("price"))
     latest = (read_stream(spark, landing, "listing_snapshots", files_per_batch)
-              .withColumn("unit", F.regexp_replace("link", r"^[\s ]+|[\s ]+$", ""))
+              .withColumn("unit", strip_ws("link"))
               .groupBy("unit").agg(F.min_by(F.struct(*raw.columns), order).alias("s"))
               .select("unit", "s.*"))
     query = (latest.writeStream.queryName("listing_cards").outputMode("update")
