@@ -93,3 +93,18 @@ def trim_silence(spark: SparkSession, base: str, top_db: float = 30.0) -> DataFr
 
 def frame_pooling(spark: SparkSession, base: str) -> DataFrame:
     return signal.frame_pooling(clips(spark, base))
+
+
+def spectral_features(spark: SparkSession, base: str) -> DataFrame:
+    from quarry.operators.spectral import spectral_features as features
+
+    return features(clips(spark, base))
+
+
+def feature_masking(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
+    """Seeded frequency and time masks on each clip's mel spectrogram."""
+    from quarry.operators.spectral import mask_features, spectral_features as features
+
+    mel = features(clips(spark, base)).select(
+        "clip_id", "mel_db", F.array_min(F.transform("mel_db", lambda r: F.array_min(r))).alias("_fill"))
+    return mel.select("clip_id", mask_features(F.col("mel_db"), F.col("clip_id"), seed).alias("masked"))
