@@ -79,18 +79,30 @@ SCHEMA = ("clip_id long, mel_db array<array<float>>, mfcc array<array<float>>, "
           "chroma array<array<float>>, centroid array<float>")
 
 
-def spectral_features(clips: DataFrame) -> DataFrame:
+def spectral_features(clips: DataFrame, ids: tuple[str, ...] = ("clip_id",)) -> DataFrame:
     """Mel spectrogram (dB), MFCC, chroma (C..B) and spectral centroid per clip (bins × frames)."""
+    ids = list(ids)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for cid, rate, samples in zip(pdf["clip_id"], pdf["sample_rate"], pdf["samples"]):
+            for rec in pdf.to_dict("records"):
+                samples = rec["samples"]
                 x = np.asarray(samples if samples is not None else [], dtype=float)
-                feats = clip_features(x, int(rate))
-                rows.append({"clip_id": cid, **feats})
-            yield pd.DataFrame(rows, columns=["clip_id", "mel_db", "mfcc", "chroma", "centroid"])
+                rows.append({**{k: rec[k] for k in ids}, **clip_features(x, int(rec["sample_rate"]))})
+            yield pd.DataFrame(rows, columns=ids + ["mel_db", "mfcc", "chroma", "centroid"])
+
+    id_schema = ", ".join(f"{k} {clips.schema[k].dataType.simpleString()}" for k in ids)
+    schema = id_schema + SCHEMA[len("clip_id long"):]
+    return clips.select(*ids, "sample_rate", "samples").mapInPandas(run, schema)
+
 
-    return clips.select("clip_id", "sample_rate", "samples").mapInPandas(run, SCHEMA)
+def pooled_vector(features: DataFrame) -> Column:
+    """Mean over frames of each MFCC and chroma row: one fixed-length vector per clip."""
+    def row_means(col: str) -> Column:
+        return F.transform(col, lambda r: F.aggregate(r, F.lit(0.0), lambda a, v: a + v)
+                           / F.greatest(F.size(r), F.lit(1)))
+    return F.concat(row_means("mfcc"), row_means("chroma"))
 
 
 def mask_features(matrix: Column, key: Column, seed: int, max_bins: int = 15,
