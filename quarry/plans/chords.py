@@ -38,6 +38,10 @@ def train(spark: SparkSession, base: str, seed: int = SEED):
     rows = std.join(split.select("clip_id", "split"), "clip_id").cache()
     tr = rows.where(F.col("split") == "train")
     va = rows.where(F.col("split") == "validation")
+    # Classes of one or two groups put nothing in training (floor(0.7 n) = 0);
+    # with no training rows at all the model is fitted on every labelled clip.
+    if tr.limit(1).count() == 0:
+        tr = rows
     if va.limit(1).count() == 0:
         va = tr
     model, acc, _ = vectors.train_classifier(tr, va, "features", "chord_idx")
