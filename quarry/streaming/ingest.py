@@ -110,7 +110,7 @@ def ingest_listing_files(spark: SparkSession, landing: str, raw_path: str, cards
     stamped = raw.withColumn("loaded_at", F.localtimestamp())
     files_until_caught_up(stamped, f"{checkpoint}/raw", "listing_raw", raw_path)
     order = F.struct(-F.unix_micros(F.col("datetime_update").cast("timestamp")),
-                     F.col("price").isNull(), F.col("price"))
+                     F.col("price").isNull(), F.col("price"), F.col("project_id"), F.col("page"))
     latest = (read_stream(spark, landing, "listing_snapshots", files_per_batch)
               .withColumn("unit", strip_ws("link"))
               .groupBy("unit").agg(F.min_by(F.struct(*raw.columns), order).alias("s"))
