@@ -124,3 +124,48 @@ def mask_features(matrix: Column, key: Column, seed: int, max_bins: int = 15,
     t0 = F.pmod(F.floor(h / 1000003), F.greatest(cols - t + 1, F.lit(1))).cast("int")
     return F.transform(matrix, lambda row, i: F.transform(row, lambda v, j: F.when(
         ((i >= f0) & (i < f0 + f)) | ((j >= t0) & (j < t0 + t)), F.col("_fill")).otherwise(v)))
+
+
+def largest_region_box(mask: np.ndarray) -> tuple[int, int, int, int] | None:
+    """Bounding box (r0, r1, c0, c1), exclusive ends, of the largest 4-connected True region."""
+    seen = np.zeros_like(mask, dtype=bool)
+    best, best_box = 0, None
+    rows, cols = mask.shape
+    for r in range(rows):
+        for c in range(cols):
+            if not mask[r, c] or seen[r, c]:
+                continue
+            stack, size = [(r, c)], 0
+            seen[r, c] = True
+            r0, r1, c0, c1 = r, r, c, c
+            while stack:
+                y, x = stack.pop()
+                size += 1
+                r0, r1, c0, c1 = min(r0, y), max(r1, y), min(c0, x), max(c1, x)
+                for ny, nx in ((y - 1, x), (y + 1, x), (y, x - 1), (y, x + 1)):
+                    if 0 <= ny < rows and 0 <= nx < cols and mask[ny, nx] and not seen[ny, nx]:
+                        seen[ny, nx] = True
+                        stack.append((ny, nx))
+            if size > best:
+                best, best_box = size, (r0, r1 + 1, c0, c1 + 1)
+    return best_box
+
+
+def crop_dominant(features: DataFrame, col: str = "mel_db", pct: float = 76.0) -> DataFrame:
+    """Threshold each matrix at its ``pct`` percentile and crop to the largest connected region."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for cid, matrix in zip(pdf["clip_id"], pdf[col]):
+                m = np.array([np.asarray(r, dtype=float) for r in matrix]) if matrix is not None else None
+                if m is None or m.size == 0:
+                    out.append({"clip_id": cid, "cropped": None, "box": None})
+                    continue
+                box = largest_region_box(m >= np.percentile(m, pct))
+                r0, r1, c0, c1 = box
+                out.append({"clip_id": cid, "cropped": m[r0:r1, c0:c1].astype(np.float32).tolist(),
+                            "box": [r0, r1, c0, c1]})
+            yield pd.DataFrame(out, columns=["clip_id", "cropped", "box"])
+
+    return features.select("clip_id", col).mapInPandas(
+        run, "clip_id long, cropped array<array<float>>, box array<int>")

@@ -108,3 +108,10 @@ def feature_masking(spark: SparkSession, base: str, seed: int = SEED) -> DataFra
     mel = features(clips(spark, base)).select(
         "clip_id", "mel_db", F.array_min(F.transform("mel_db", lambda r: F.array_min(r))).alias("_fill"))
     return mel.select("clip_id", mask_features(F.col("mel_db"), F.col("clip_id"), seed).alias("masked"))
+
+
+def crop_dominant(spark: SparkSession, base: str, pct: float = 76.0) -> DataFrame:
+    """Each clip's mel spectrogram cropped to its largest region above the ``pct`` percentile."""
+    from quarry.operators.spectral import crop_dominant as crop, spectral_features as features
+
+    return crop(features(clips(spark, base)), "mel_db", pct)

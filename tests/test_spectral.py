@@ -16,3 +16,13 @@ def test_shapes_and_silence():
     feats = clip_features(np.zeros(100), 16000)
     assert np.array(feats["mel_db"]).shape == (64, 1)
     assert np.array(feats["mfcc"]).shape == (20, 1)
+
+
+def test_largest_region_box():
+    from quarry.operators.spectral import largest_region_box
+
+    mask = np.zeros((6, 6), dtype=bool)
+    mask[0, 0] = True
+    mask[2:5, 1:4] = True
+    mask[5, 5] = True
+    assert largest_region_box(mask) == (2, 5, 1, 4)
