@@ -37,22 +37,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(own).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash: equal for equal sets of edges."""
+    mixed = F.xxhash64("src", "dst").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(mixed)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of the component.
 
-    Self-loops are ignored; nodes are those on some edge.
+    Self-loops are ignored; nodes are those on some edge.  Rounds go on until
+    the edges no longer change.
     """
     cutter = LineageCutter(edges.sparkSession, "components")
     current = cutter.cut(edges.where(F.col("src") != F.col("dst"))
                          .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
                          .distinct())
-    for _ in range(max_rounds):
-        nxt = cutter.cut(_small_star(_large_star(current)))
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
-            break
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = cutter.cut(_small_star(_large_star(current)))
+        before, now = now, _fingerprint(current)
+        cutter.forget(keep=1)
     labels = _both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
     return labels.select(F.col("src").alias("node"),
                          F.least("src", "m").alias("component"))

@@ -60,7 +60,7 @@ def output_root(spark: SparkSession) -> str:
 
 
 class LineageCutter:
-    """Writes intermediate tables of one iterative job below the checkpoint folder.
+    """Writes intermediate tables of one job below the checkpoint folder.
 
     Reading a written table back starts a fresh plan, so an iteration's plan
     does not grow with the number of rounds, and a lost executor only
@@ -73,9 +73,20 @@ class LineageCutter:
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
         self.step = 0
+        self.written: list[str] = []
 
     def cut(self, df):
         self.step += 1
         path = f"{self.root}/step-{self.step:05d}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        self.written.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def forget(self, keep: int = 0, tables: list[str] | None = None) -> None:
+        """Delete tables this cutter wrote: all but the newest ``keep``, or those named."""
+        gone = tables if tables is not None else self.written[:len(self.written) - keep]
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in [p for p in self.written if p in gone]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            self.written.remove(path)
