@@ -11,6 +11,7 @@ from quarry.llm.decontamination import benchmark_hits
 from quarry.llm.language_id import identify_languages
 from quarry.llm.license_scan import license_notices
 from quarry.llm.line_dedup import dedup_lines
+from quarry.llm.quality_rules import judge_quality
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.source_mix import mix_sources
 from quarry.llm.token_counts import token_counts
@@ -48,6 +49,13 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
         .select("row.doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of each document and whether the base rule and the learned rules keep it."""
+    judged = judge_quality(_read(spark, base, "documents"), _read(spark, base, "labels"), keep=["doc_id"])
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "rule")
+
+
 def repeated_line_removal(spark: SparkSession, base: str) -> DataFrame:
     """How many lines of each document an earlier document holds, and a digest of what is left."""
     return dedup_lines(_read(spark, base, "documents"), keep=["doc_id"]) \
