@@ -12,6 +12,7 @@ from quarry.llm.language_id import identify_languages
 from quarry.llm.license_scan import license_notices
 from quarry.llm.line_dedup import dedup_lines
 from quarry.llm.quality_rules import judge_quality
+from quarry.llm.repeated_passages import cut_repeated_passages
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.source_mix import mix_sources
 from quarry.llm.token_counts import token_counts
@@ -78,6 +79,14 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
         .select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
+    """Documents without the passages of 200 bytes or more that occur twice or more in the corpus."""
+    cut = cut_repeated_passages(_read(spark, base, "documents"), keep_first=False, keep=["doc_id"])
+    n_removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda x, y: x + y)
+    return cut.select("row.doc_id", "n_bytes", n_removed.alias("n_removed"),
+                      F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
     docs = _read(spark, base, "documents")
