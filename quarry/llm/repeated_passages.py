@@ -111,10 +111,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     whole = digests.join(copies, ["digest", "size"]) \
         .select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("end"),
                 (F.col("doc_id") > F.col("first_doc")).alias("later"))
+    # read twice below: finding the anchors again costs less than storing them all
     places = map_texts(known, start, {"key": pa.list_(pa.int64()), "first": pa.list_(pa.int32()),
                                       "last": pa.list_(pa.int32()), "twice": pa.list_(pa.bool_())}, ["doc_id"]) \
         .select("row.doc_id", F.explode(F.arrays_zip("key", "first", "last", "twice")).alias("a")).select("doc_id", "a.*")
-    places = cutter.cut(places)
     again = places.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice")) \
         .where("n > 1 OR twice").select("key")
     wanted = places.join(again, "key", "left_semi").groupBy("doc_id").agg(
