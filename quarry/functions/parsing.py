@@ -32,11 +32,6 @@ def strip_ws(c) -> Column:
     return F.btrim(col_of(c), F.lit(EDGE_SPACE))
 
 
-def blank_to_null(c) -> Column:
-    s = strip_ws(c)
-    return F.when(s != "", s)
-
-
 def parse_brl(c, currency: str | None = None) -> Column:
     """Brazilian money text ('1.234,56', '-12,3') to DECIMAL(18,2); NULL if malformed.
 
@@ -83,16 +78,12 @@ def strip_accents(c) -> Column:
     return F.translate(col_of(c), ACCENTED, UNACCENTED)
 
 
-def word_count(c) -> Column:
-    """Number of maximal runs of non-white-space characters."""
-    return F.regexp_count(F.coalesce(col_of(c), F.lit("")), F.lit(r"\S+"))
-
-
 def exact_avg(c, scale: int = 2) -> Column:
-    """Mean as an exact decimal (sum / count with 14 places kept).
+    """Mean as an exact decimal (sum / count with 15 places kept).
 
     Rounding a mean to 2 or 4 places after a binary floating mean can land on
     the wrong side of a tie; this keeps ``.xx5`` means exact.
     """
     x = col_of(c)
-    return F.try_divide(F.sum(x.cast(DecimalType(24, scale))), F.count(x).cast(DecimalType(20, 0)))
+    return F.try_divide(F.sum(x.cast(DecimalType(24, scale))).cast(DecimalType(20 + scale, scale)),
+                        F.count(x).cast(DecimalType(14 - scale, 0)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-from quarry.functions.parsing import round_half_up
+from quarry.functions.parsing import exact_avg, round_half_up
 
 # Money operands of exact share divisions.  DECIMAL(20,2) keeps the quotient at
 # 18 decimal places, so rounding it to 3 places is exact (wider operands would
@@ -95,8 +95,8 @@ def share_of_wallet(lines: DataFrame) -> DataFrame:
         F.round(F.lit(1).cast(EXACT) / F.count(F.lit(1)).over(w), 3).alias("qty_share"))
     return shares.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.round(F.avg("rev_share"), 4).cast(DoubleType()).alias("share_of_wallet"),
-        F.round(F.avg("qty_share"), 4).cast(DoubleType()).alias("qty_share"))
+        F.round(exact_avg("rev_share", 3), 4).cast(DoubleType()).alias("share_of_wallet"),
+        F.round(exact_avg("qty_share", 3), 4).cast(DoubleType()).alias("qty_share"))
 
 
 def classify_items(frequency: DataFrame, wallet: DataFrame, products: DataFrame) -> DataFrame:

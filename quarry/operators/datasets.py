@@ -22,7 +22,7 @@ def name_parts(file_name: Column) -> Column:
 
 def labels_from_names(clips: DataFrame) -> DataFrame:
     parts = name_parts(F.col("file_name"))
-    rest = F.when(F.size("_p") > 4, F.array_join(F.slice("_p", 5, 1000000), "_"))
+    rest = F.when(F.size("_p") > 4, F.array_join(F.slice("_p", F.lit(5), F.size("_p")), "_"))
     return (clips.select("clip_id", "chord", parts.alias("_p"))
             .select("clip_id",
                     F.replace(F.get("_p", 0), F.lit("sharp"), F.lit("#")).alias("name_chord"),
@@ -90,13 +90,14 @@ def class_profile(clips: DataFrame) -> DataFrame:
         F.col("max").cast(LongType()).alias("max"), F.col("min").cast(LongType()).alias("min"))
 
 
-def split_by_rank(rank: Column, n: Column, train: float = 0.7, validation: float = 0.85) -> Column:
-    return (F.when(rank <= F.floor(n * train), "train")
-            .when(rank <= F.floor(n * validation), "validation").otherwise("test"))
+def split_by_rank(rank: Column, n: Column, train: int = 70, validation: int = 85) -> Column:
+    """Split by whole percentages: the first floor(n * train / 100) ranks are for training."""
+    return (F.when(rank * 100 <= n * train, "train")
+            .when(rank * 100 <= n * validation, "validation").otherwise("test"))
 
 
 def stratified_split(rows: DataFrame, label: str, key: str, seed: int,
-                     train: float = 0.7, validation: float = 0.85) -> DataFrame:
+                     train: int = 70, validation: int = 85) -> DataFrame:
     """Per class, rows ranked by a seeded hash of ``key``; exact floor(0.7n)/floor(0.85n) cuts."""
     ranked = rank_within(rows, [label], [seeded_hash([key], seed), F.col(key)], "_rank")
     ranked = ranked.join(class_counts(rows, label).withColumnRenamed("n", "_n"), label)

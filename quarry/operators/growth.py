@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fit_exponential(x: np.ndarray, y: np.ndarray, iters: int = 200) -> tuple[float, float]:
+def fit_exponential(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Least-squares a, b of y ≈ a·exp(b·x) (Levenberg-Marquardt from a log-linear start)."""
     pos = y > 0
     if pos.sum() >= 2 and np.ptp(x[pos]) > 0:
@@ -28,7 +28,7 @@ def fit_exponential(x: np.ndarray, y: np.ndarray, iters: int = 200) -> tuple[flo
         return float(np.sum(r * r)) if np.all(np.isfinite(r)) else float("inf")
 
     cur = sse(a, b)
-    for _ in range(iters):
+    while True:  # ends: each step lowers the error by a least share, or raises lam to its limit
         e = np.exp(b * x)
         r = y - a * e
         jac = np.column_stack([e, a * x * e])
@@ -53,7 +53,10 @@ def fit_exponential(x: np.ndarray, y: np.ndarray, iters: int = 200) -> tuple[flo
 def growth_fit(events: DataFrame, group: str, date: str, item: str, min_dates: int = 3) -> DataFrame:
     """Per group: fit of the cumulative number of distinct ``item`` over days since the first date."""
     first_seen = events.groupBy(group, item).agg(F.min(date).alias(date))
-    per_day = first_seen.groupBy(group, date).agg(F.count(F.lit(1)).alias("_new"))
+    # every date with an event counts, also those on which no new item starts
+    per_day = (events.select(group, date, F.lit(0).alias("_new")).distinct()
+               .unionByName(first_seen.select(group, date, F.lit(1).alias("_new")))
+               .groupBy(group, date).agg(F.sum("_new").alias("_new")))
     w = Window.partitionBy(group).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = per_day.select(group, date, F.sum("_new").over(w).alias("y"),
                             F.datediff(F.col(date), F.min(date).over(Window.partitionBy(group))).alias("x"))

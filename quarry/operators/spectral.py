@@ -110,17 +110,17 @@ def mask_features(matrix: Column, key: Column, seed: int, max_bins: int = 15,
     """Mask one band of up to ``max_bins`` rows and one span of up to ``max_frames`` columns.
 
     Masked cells take the matrix minimum (the silence level of a dB
-    spectrogram); a mask never covers more than half of the rows or columns.
+    spectrogram); a mask is never larger than the matrix.
     Mask sizes and offsets come from a hash of ``key`` and ``seed``, so a
     clip gets the same masks on every run and partitioning.
     """
     h = F.abs(F.xxhash64(key, F.lit(seed)))
     rows = F.size(matrix)
     cols = F.size(F.get(matrix, 0))
-    f = F.least(F.pmod(h, F.lit(max_bins + 1)).cast("int"), F.floor(rows / 2).cast("int"))
+    f = F.least(F.pmod(h, F.lit(max_bins + 1)).cast("int"), rows)
     f0 = F.pmod(F.floor(h / 101), F.greatest(rows - f + 1, F.lit(1))).cast("int")
     t = F.least(F.pmod(F.floor(h / 10007), F.lit(max_frames + 1)).cast("int"),
-                F.floor(cols / 2).cast("int"))
+                cols)
     t0 = F.pmod(F.floor(h / 1000003), F.greatest(cols - t + 1, F.lit(1))).cast("int")
     return F.transform(matrix, lambda row, i: F.transform(row, lambda v, j: F.when(
         ((i >= f0) & (i < f0 + f)) | ((j >= t0) & (j < t0 + t)), F.col("_fill")).otherwise(v)))

@@ -49,7 +49,10 @@ def page_link_list(url: str | None, html: str | None) -> list[tuple[str, int]]:
         value = raw.strip(HTML_SPACE)
         if not value or value.lower().startswith(SKIPPED_PREFIXES):
             continue
-        absolute = urljoin(url or "", value)
+        try:
+            absolute = urljoin(url or "", value)
+        except ValueError:  # such as http://[bad
+            continue
         out.setdefault(absolute, kept)
         kept += 1
     return list(out.items())
@@ -68,7 +71,11 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 BLOCK_TAGS = {"p", "div", "br", "li", "ul", "ol", "tr", "table", "article", "section",
-              "header", "footer", "nav", "h1", "h2", "h3", "h4", "h5", "h6", "title"}
+              "header", "footer", "nav", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Tags that a page's head may hold; any other tag ends a head that was left open.
+HEAD_TAGS = {"title", "meta", "link", "script", "style", "base", "noscript", "template"}
+#: Tags without content or an end tag.
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class _TextParser(HTMLParser):
@@ -78,9 +85,11 @@ class _TextParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
         self.skip = 0
+        self.head = False
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("script", "style", "head"):
+        self.head = tag == "head" or self.head and tag in HEAD_TAGS
+        if tag in ("script", "style"):
             self.skip += 1
         elif tag in BLOCK_TAGS:
             self.parts.append("\n")
@@ -90,13 +99,15 @@ class _TextParser(HTMLParser):
                 self.parts.append("- ")
 
     def handle_endtag(self, tag):
-        if tag in ("script", "style", "head"):
+        if tag == "head":
+            self.head = False
+        elif tag in ("script", "style"):
             self.skip = max(0, self.skip - 1)
         elif tag in BLOCK_TAGS:
             self.parts.append("\n")
 
     def handle_data(self, data):
-        if not self.skip:
+        if not (self.skip or self.head):
             self.parts.append(data)
 
 
@@ -122,7 +133,7 @@ def page_text(pages: DataFrame) -> DataFrame:
 
 class _RecordParser(HTMLParser):
     """Rows from repeated elements: each element matching (tag, class) opens a record;
-    fields are (tag, class, attribute or None for text) rules inside it."""
+    fields are (tag, class, attribute or None for text) rules for it and what is inside."""
 
     def __init__(self, record: tuple[str, str | None], fields: dict[str, list[tuple]]) -> None:
         super().__init__(convert_charrefs=True)
@@ -140,9 +151,13 @@ class _RecordParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self.current is None:
             if self._matches(tag, attrs, *self.record):
-                self.current, self.depth = {}, 1
+                self.current, self.depth, self.capture = {}, 1, []
+                self._fill(tag, attrs)
             return
-        self.depth += 1
+        self.depth += tag not in VOID_TAGS
+        self._fill(tag, attrs)
+
+    def _fill(self, tag, attrs):
         for name, rules in self.fields.items():
             if self.current.get(name) is not None:
                 continue
@@ -159,7 +174,7 @@ class _RecordParser(HTMLParser):
                         break
 
     def handle_endtag(self, tag):
-        if self.current is None:
+        if self.current is None or tag in VOID_TAGS:
             return
         self.capture = [(n, d) for n, d in self.capture if d < self.depth]
         self.depth -= 1

@@ -188,7 +188,8 @@ def forecast_residuals(spark: SparkSession, base: str, days: int = 364) -> DataF
 def hybrid_forecast_report(spark: SparkSession, base: str, year: int = 2023) -> DataFrame:
     """Monthly base and corrected stand-in errors for ``year``, with their spread."""
     raw = raw_sales(spark, base).withColumn("_all", F.lit(0))
-    s = ts.dense_daily(raw.select("_all", D, "line_id", K, V).drop(K), keys=["_all"])
+    line = F.concat_ws("/", K, "line_id").alias("line_id")  # equal rows of two departments are no repeats
+    s = ts.dense_daily(raw.select("_all", D, line, V), keys=["_all"])
     w = ts.ordered(["_all"], D)
     x364, x728 = F.lag(V, 364).over(w), F.lag(V, 728).over(w)
     daily = s.select(D, F.col(V).alias("venda"), x364.alias("previsao"),

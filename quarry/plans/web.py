@@ -17,11 +17,6 @@ def page_text(spark: SparkSession, base: str) -> DataFrame:
     return web.page_text(read_table(spark, base, "pages"))
 
 
-# Article pages: each paragraph is a record; its text, and the first link inside it.
-PARAGRAPH_RULES = {"text": [("p", None, None)], "link": [("a", None, "href")],
-                   "bold": [("b", None, None), ("strong", None, None)]}
-
-
 def page_records_extract(spark: SparkSession, base: str) -> DataFrame:
     """Navigation items and ad blocks of each page as records (tag/class/attribute rules)."""
     pages = read_table(spark, base, "pages")
@@ -33,16 +28,30 @@ def page_records_extract(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(ads.withColumn("kind", F.lit("ad"))))
 
 
-def page_frontier(spark: SparkSession, base: str, param: str = "page") -> DataFrame:
-    """Per page: the last page number linked through ``param`` (1 if none) and the URLs to fetch."""
-    pages = read_table(spark, base, "pages").select("page_id", "url")
-    links = web.page_links(read_table(spark, base, "pages"))
-    numbers = links.select("page_id", F.try_parse_url("link", F.lit("QUERY"), F.lit(param))
-                           .try_cast("int").alias("n"))
-    last = numbers.groupBy("page_id").agg(F.max("n").alias("last_page"))
-    stem = F.regexp_replace(F.regexp_replace("url", r"#.*$", ""), r"\?.*$", "")
-    out = pages.join(last, "page_id", "left").select(
-        "page_id", "url", F.coalesce("last_page", F.lit(1)).alias("last_page"), stem.alias("_stem"))
-    return out.select("page_id", "last_page", F.transform(
-        F.sequence(F.lit(1), F.col("last_page")),
-        lambda n: F.concat(F.col("_stem"), F.lit(f"?{param}="), n.cast("string"))).alias("urls"))
+def page_frontier(spark: SparkSession, base: str, param: str = "page", ahead: int = 100) -> DataFrame:
+    """Per page: the last page number linked through ``param`` (1 if none) and the URLs to fetch next.
+
+    The URLs are those of the following pages, up to ``ahead`` of them: a crawl
+    finds the rest as it goes on, and one absurd page number can't blow up the list.
+    """
+    pages = read_table(spark, base, "pages")
+    return frontier(pages.select("page_id", "url"), web.page_links(pages), param, ahead)
+
+
+def frontier(pages: DataFrame, links: DataFrame, param: str, ahead: int) -> DataFrame:
+    number = lambda url: F.try_parse_url(url, F.lit("QUERY"), F.lit(param)).try_cast("int")
+    last = links.select("page_id", number(F.col("link")).alias("n")).where("n > 0") \
+        .groupBy("page_id").agg(F.max("n").alias("last_page"))
+    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"#.*$", "")
+    known = rf"^(.*?[?&]{param}=)[^&]*(.*)$"
+    before = F.when(url.rlike(known), F.regexp_extract(url, known, 1)).otherwise(
+        F.concat(url, F.when(url.contains("?"), "&").otherwise("?"), F.lit(f"{param}=")))
+    after = F.when(url.rlike(known), F.regexp_extract(url, known, 2)).otherwise("")
+    here = F.greatest(F.coalesce(number(F.col("url")), F.lit(1)), F.lit(1))
+    return pages.join(last, "page_id", "left").select(
+        "page_id", F.coalesce("last_page", F.lit(1)).alias("last_page"), here.cast("long").alias("here"),
+        before.alias("before"), after.alias("after")) \
+        .withColumn("until", F.least(F.col("last_page").cast("long"), F.col("here") + ahead)) \
+        .select("page_id", "last_page", F.when(F.col("until") > F.col("here"), F.transform(
+            F.sequence(F.col("here") + 1, F.greatest("until", F.col("here") + 1)),
+            lambda n: F.concat("before", n.cast("string"), "after"))).otherwise(F.array().cast("array<string>")).alias("urls"))

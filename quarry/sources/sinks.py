@@ -30,17 +30,6 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, **kwargs) ->
     return spark.read.parquet(path)
 
 
-def write_locale_csv(df: DataFrame, path: str, mode: str = "append",
-                     sep: str = ";") -> None:
-    """Write ``sep``-separated UTF-8 text with a header in every file set.
-
-    Appending adds new part files to the same folder; use ``header`` only on
-    the first write so the folder read back holds one header per file.
-    """
-    (df.write.mode(mode).option("sep", sep).option("header", True)
-     .option("encoding", "UTF-8").csv(path))
-
-
 def decimal_comma(col, scale: int = 2):
     """Format a number with ``scale`` places, ',' as decimal mark and no grouping."""
     return F.translate(F.regexp_replace(F.format_number(col, scale), ",", ""), ".", ",")

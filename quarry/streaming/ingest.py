@@ -148,23 +148,17 @@ def read_price_history(spark: SparkSession, prices_log: str) -> DataFrame:
 # --- lot snapshots ----------------------------------------------------------------
 
 def dedup_lot_files(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                    base_url: str, delay: str = "400 days", files_per_batch: int = 1) -> None:
-    """Accumulate distinct lot snapshots.
-
-    Repeats within ``delay`` of the event-time watermark are dropped by the
-    stateful de-duplication (state is bounded by the watermark); each batch
-    is then anti-joined with the sink, which catches repeats older than the
-    delay.  ``delay`` must exceed the lateness of genuinely new snapshots,
-    because rows behind the watermark are discarded by Spark.
+                    base_url: str, files_per_batch: int = 1) -> None:
+    """Accumulate distinct lot snapshots, however late they arrive.
+
+    Each batch is freed of its own repeats and anti-joined with the sink, so
+    the stream keeps no state and no watermark discards a late snapshot.
     """
     parsed = lots.parse_lots(read_stream(spark, landing, "auction_lots", files_per_batch), base_url)
-    # The watermark needs a zone-aware timestamp; the session zone maps it 1:1.
-    snaps = (parsed.select(*lots.SNAPSHOT, F.col("updated_at").cast("timestamp").alias("_event_time"))
-             .withWatermark("_event_time", delay)
-             .dropDuplicatesWithinWatermark(lots.SNAPSHOT))
+    snaps = parsed.select(*lots.SNAPSHOT)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.select(*lots.SNAPSHOT).dropDuplicates(lots.SNAPSHOT)
+        new = df.dropDuplicates(lots.SNAPSHOT)
         if _path_exists(spark, sink):
             old = spark.read.parquet(sink)
             cond = [new[c].eqNullSafe(old[c]) for c in lots.SNAPSHOT]
