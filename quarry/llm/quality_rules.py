@@ -19,14 +19,14 @@ from quarry.llm.texts import BLANKS
 from quarry.session import LineageCutter
 
 #: What the rules look at: shares per word, so that long and short texts compare.
-FEATURES = {
-    "symbols per word": F.col("n_symbols") / F.col("n_words"),
-    "repeated words": F.col("n_repeat_words") / F.col("n_words"),
-    "repeated lines": F.col("n_dup_lines") / F.col("n_words"),
-    "characters per word": F.col("word_chars") / F.col("n_words"),
-    "capitals per character": F.col("n_upper") / F.col("word_chars"),
-    "exclamations per word": F.col("n_exclamations") / F.col("n_words"),
-}
+FEATURES = [
+    "n_symbols / n_words",
+    "n_repeat_words / n_words",
+    "n_dup_lines / n_words",
+    "word_chars / n_words",
+    "n_upper / word_chars",
+    "n_exclamations / n_words",
+]
 #: Candidate thresholds are these quantiles of the labelled texts.
 QUANTILES = [0.02, 0.5, 0.8, 0.9, 0.95, 0.98]
 
@@ -123,7 +123,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = N
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     truth = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("labelled"), "quality")
     known = counted.where(~F.col("base_failed")).join(truth, F.col("row.doc_id") == F.col("labelled"))
-    measures = [*FEATURES.values()]
+    measures = [F.expr(f) for f in FEATURES]
     cuts = known.agg(*[F.percentile_approx(m, QUANTILES, 10_000) for m in measures]).first()
     cuts = [sorted(set(c or [])) for c in cuts]
     bins = [reduce(lambda a, b: a + b, [(m > c).cast("int") for c in own], F.lit(0)) for m, own in zip(measures, cuts)]
@@ -138,7 +138,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = N
 
 def rules_expression(rules: list, cuts: list[list[float]]) -> Column:
     """The number of the first rule that holds, from 1; null if none does."""
-    measures = [*FEATURES.values()]
+    measures = [F.expr(f) for f in FEATURES]
     out = F.lit(None).cast("int")
     for number, rule in reversed([*enumerate(rules, 1)]):
         tests = [measures[f] > cuts[f][b] if above else measures[f] <= cuts[f][b] for f, b, above in rule]

@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     aims = targets([r[1] for r in found], [weights[i % len(weights)] for i in range(len(found))], most)
     blocks = sainte_lague(aims, round(sum(aims) / block))
     plan = spark.createDataFrame(
-        [(r[0], r[1], aim, int(n), math.ceil(r[2] / shard_docs)) for r, aim, n in zip(found, aims, blocks)],
+        [(r[0], r[1], float(aim), int(n), math.ceil(r[2] / shard_docs)) for r, aim, n in zip(found, aims, blocks)],
         "of string, source_size long, target double, blocks long, shards int")
     dealt = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))) \
         .withColumn("shard", F.pmod(F.xxhash64("draw"), F.col("shards")).cast("int"))
