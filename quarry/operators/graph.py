@@ -64,48 +64,90 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def louvain_communities(edges: DataFrame, weight: str = "weight", resolution: float = 1.0,
-                        max_rounds: int = 30, seed: int = 7) -> DataFrame:
-    """(node, community) from parallel Louvain local moving on a weighted undirected graph.
-
-    Every round, each node scores each neighbouring community by the
-    modularity gain k_in(C) - resolution * k_i * tot(C) / 2m (Blondel et al.
-    2008) and the best community wins (ties to the smallest id).  Only a
-    hash-chosen half of the nodes may move in a round, which stops pairs of
-    nodes from swapping forever; rounds stop when nothing moves.  Every
-    step is a join or aggregate over the edge table, and each round is
-    written to the checkpoint folder.  Community ids are the smallest node id that ever led it.
+                        seed: int = 7) -> DataFrame:
+    """(node, community) of a weighted undirected graph by the Louvain method (Blondel et al. 2008).
+
+    Nodes move to the neighbouring community that raises modularity most,
+    until none wants to move.  Then each community becomes one node, and the
+    moves start again, until a level moves nothing.  Communities are named
+    by their smallest node.  A node without an edge of positive weight is a
+    community of its own.  Every step is a join or aggregate over edges.
     """
     cutter = LineageCutter(edges.sparkSession, "louvain")
-    und = (edges.where(F.col("src") != F.col("dst"))
-           .select("src", "dst", F.col(weight).cast("double").alias("w"))
-           .where(F.col("w").isNotNull() & (F.col("w") > 0)))
-    both = cutter.cut(und.union(und.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
-    degree = cutter.cut(both.groupBy("src").agg(F.sum("w").alias("k")).withColumnRenamed("src", "node"))
-    two_m = degree.select(F.sum("k")).first()[0] or 0.0
-    if two_m == 0:
-        return degree.select("node", F.col("node").alias("community"))
-    labels = degree.select("node", F.col("node").alias("community"), "k")
-    for rnd in range(max_rounds):
-        tot = labels.groupBy("community").agg(F.sum("k").alias("tot"))
-        nbr = (both.join(labels.select(F.col("node").alias("dst"), F.col("community").alias("c")), "dst")
-               .groupBy("src", "c").agg(F.sum("w").alias("k_in")))
-        me = labels.select(F.col("node").alias("src"), F.col("community").alias("own"), "k")
-        cand = (nbr.join(me, "src").join(tot.withColumnRenamed("community", "c"), "c")
-                .withColumn("tot_wo", F.col("tot") - F.when(F.col("c") == F.col("own"), F.col("k"))
-                            .otherwise(0.0))
-                .withColumn("gain", F.col("k_in") - resolution * F.col("k") * F.col("tot_wo") / two_m))
-        best = cand.groupBy("src").agg(
-            F.min_by("c", F.struct(-F.col("gain"), F.col("c"))).alias("best"),
-            F.max("gain").alias("best_gain"),
-            F.max(F.when(F.col("c") == F.col("own"), F.col("gain"))).alias("own_gain"))
-        movable = (F.xxhash64(F.col("src"), F.lit(seed), F.lit(rnd)) % 2) == 0
-        moves = best.where(movable & (F.col("best_gain") > F.coalesce(F.col("own_gain"), F.lit(0.0)) + 1e-12))
-        moves = moves.select(F.col("src").alias("node"), F.col("best").alias("new"))
-        nxt = cutter.cut(labels.join(moves, "node", "left")
-                         .select("node", F.coalesce("new", "community").alias("community"), "k"))
-        moved = nxt.join(labels.select("node", F.col("community").alias("old")), "node") \
-            .where(F.col("community") != F.col("old")).limit(1).count()
-        labels = nxt
-        if moved == 0 and rnd > 0:
-            break
-    return labels.select("node", "community")
+    edges = edges.select("src", "dst", F.col(weight).cast("double").alias("w"))
+    member = cutter.cut(_both_ways(edges).select(F.col("src").alias("node"), F.col("src").alias("community"))
+                        .where("node is not null").distinct())
+    links = edges.where((F.col("src") != F.col("dst")) & (F.col("w") > 0))
+    links = cutter.cut(links.union(links.select("dst", "src", "w")).groupBy("src", "dst").agg(F.sum("w").alias("w")))
+    while (moved := _move_nodes(cutter, links, resolution, seed)) is not None:
+        moved = moved.select(F.col("node").alias("old"), F.col("community").alias("new"))
+        member = cutter.cut(member.join(moved, F.col("community") == F.col("old"), "left")
+                            .select("node", F.coalesce("new", "community").alias("community")))
+        ends = moved.select(F.col("old").alias("dst"), F.col("new").alias("new_dst"))
+        links = cutter.cut(links.join(moved.withColumnRenamed("old", "src"), "src").join(ends, "dst")
+                           .groupBy(F.col("new").alias("src"), F.col("new_dst").alias("dst")).agg(F.sum("w").alias("w")))
+    names = member.groupBy("community").agg(F.min("node").alias("name"))
+    return member.join(names, "community").select("node", F.col("name").alias("community"))
+
+
+def _modularity(links: DataFrame, labels: DataFrame, two_m: float, resolution: float) -> float:
+    of = labels.select("node", "community")
+    inside = (links.join(of.toDF("src", "a"), "src").join(of.toDF("dst", "b"), "dst").where("a = b")
+              .agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("inside")))
+    squares = labels.groupBy("community").agg(F.sum("k").alias("tot")).agg(F.sum(F.col("tot") * F.col("tot")).alias("sq"))
+    row = inside.crossJoin(squares).first()  # one row each
+    return row["inside"] / two_m - resolution * row["sq"] / two_m ** 2
+
+
+def _wishes(links: DataFrame, labels: DataFrame, two_m: float, resolution: float) -> DataFrame:
+    """(node, old, new, gain) for nodes that another community suits better than their own."""
+    tot = labels.groupBy("community").agg(F.sum("k").alias("tot"))
+    me = labels.join(tot, "community").select(
+        F.col("node").alias("src"), F.col("community").alias("old"), "k", (F.col("tot") - F.col("k")).alias("others"))
+    near = (links.where("src <> dst").join(labels.select(F.col("node").alias("dst"), "community"), "dst")
+            .groupBy("src", "community").agg(F.sum("w").alias("inward")))
+    own = F.col("community") == F.col("old")
+    score = lambda inward, total: F.round((inward - resolution * F.col("k") * total / two_m) / two_m, 15)
+    scored = near.join(me, "src").join(tot, "community").withColumn("score", score(F.col("inward"), F.col("tot")))
+    return (scored.groupBy("src", "old").agg(
+                F.min_by("community", F.when(~own, F.struct(-F.col("score"), F.col("community")))).alias("new"),
+                F.max(F.when(~own, F.col("score"))).alias("best"),
+                F.max(score(F.coalesce(F.when(own, F.col("inward")), F.lit(0.0)), F.col("others"))).alias("stay"))
+            .where("best > stay").select(F.col("src").alias("node"), "old", "new", (F.col("best") - F.col("stay")).alias("gain")))
+
+
+def _move_nodes(cutter: LineageCutter, links: DataFrame, resolution: float, seed: int) -> DataFrame | None:
+    """(node, community, k) once no node wants to move, or None if none wanted to from the start.
+
+    Half of the willing nodes move at once.  If that doesn't raise modularity
+    (two neighbours may have swapped places), only moves that share no
+    community with a better one are made: their gains add up exactly.  So
+    modularity rises in every round, and the rounds come to an end.
+    """
+    labels = cutter.cut(links.groupBy("src").agg(F.sum("w").alias("k")).select(
+        F.col("src").alias("node"), F.col("src").alias("community"), "k"))
+    two_m = labels.agg(F.sum("k")).first()[0]
+    if not two_m:
+        return None
+    quality, rounds = _modularity(links, labels, two_m, resolution), 0
+    while True:
+        wishes = cutter.cut(_wishes(links, labels, two_m, resolution))
+        if wishes.isEmpty():
+            return labels if rounds else None
+        rounds += 1
+        half = wishes.where(F.xxhash64("node", F.lit(seed), F.lit(rounds)) % 2 == 0)
+        moved = cutter.cut(_relabel(labels, half))
+        reached = _modularity(links, moved, two_m, resolution)
+        if reached <= quality:
+            rank = F.struct("gain", "node")
+            best = (wishes.select(F.explode(F.array("old", "new")).alias("touched"), rank.alias("rank"))
+                    .groupBy("touched").agg(F.max("rank").alias("rank")))
+            alone = best.groupBy(F.col("rank.node").alias("node")).count().where("count = 2").select("node")
+            moved = cutter.cut(_relabel(labels, wishes.join(alone, "node")))
+            reached = _modularity(links, moved, two_m, resolution)
+        labels, quality = moved, reached
+
+
+def _relabel(labels: DataFrame, moves: DataFrame) -> DataFrame:
+    return labels.join(moves.select("node", "new"), "node", "left").select(
+        "node", F.coalesce("new", "community").alias("community"), "k")

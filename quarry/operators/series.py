@@ -12,11 +12,10 @@ instead of O(n * window).
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 KEYS = ["department_id"]
 DATE = "order_date"
@@ -165,43 +164,37 @@ def shifted_std(series: DataFrame, shift: int = 365, windows=WINDOWS, keys=KEYS,
     return long_form(wide, [*keys, date], {f"_s{n}": (int(n),) for n in windows}, ["window"])
 
 
-def _ewm_terms(alpha: float, tol: float = 1e-18) -> int:
-    """Number of past terms after which the weight (1 - alpha)^i drops below ``tol``."""
-    beta = 1.0 - alpha
-    if beta <= 0.0:
-        return 1
-    return max(1, int(math.ceil(math.log(tol) / math.log(beta))) + 1)
-
-
 def ewm_features(series: DataFrame, alphas=EWM_ALPHAS, lags=EWM_LAGS, keys=KEYS,
                  date=DATE, value=VALUE, as_wide: bool = False) -> DataFrame:
     """Exponentially weighted mean of x[t-L-i], i >= 0, with weights (1-alpha)^i.
 
-    Older terms than those whose weight falls below 1e-18 change no double, so
-    the recursion is written as a finite weighted sum of lags (numerator) and
-    a closed-form geometric sum (denominator), both native expressions.
-    Requires every alpha to be well above 0; tiny alphas need long windows.
+    All days since the series' first one count.  One pass per series computes
+    the means of all alphas as an array per day; the lags shift that array.
+    Missing values count as 0.
     """
+    def means(days):
+        days = days.sort_values(date)
+        keep = 1.0 - np.array(alphas, float)
+        total, weight, out = np.zeros(len(keep)), np.zeros(len(keep)), []
+        for x in days[value].fillna(0.0):
+            total, weight = x + keep * total, 1.0 + keep * weight
+            out.append(total / weight)
+        return days[[*keys, date]].assign(_ewm=out)
+
     w = ordered(keys, date)
-    depth = max(_ewm_terms(a) for a in alphas)
-    base = with_position(series, keys, date)
-    shifted = base.select(*keys, date, "_pos",
-                          *[F.lag(value, i).over(w).alias(f"_x{i}") for i in range(depth)])
-    ewm_cols = []
-    for j, a in enumerate(alphas):
-        beta, k = 1.0 - a, _ewm_terms(a)
-        num = sum((F.coalesce(F.col(f"_x{i}"), F.lit(0.0)) * (beta ** i) for i in range(k)),
-                  F.lit(0.0))
-        terms = F.least(F.col("_pos"), F.lit(k))
-        den = (1.0 - F.pow(F.lit(beta), terms)) / (1.0 - beta) if beta > 0 else F.lit(1.0)
-        ewm_cols.append((num / den).alias(f"_e{j}"))
-    ewm = shifted.select(*keys, date, *ewm_cols)
-    names = {f"_e{j}_{L}": (float(a), int(L)) for j, a in enumerate(alphas) for L in lags}
-    wide = ewm.select(*keys, date, *[F.lag(f"_e{j}", L).over(w).alias(f"_e{j}_{L}")
-                                     for j, a in enumerate(alphas) for L in lags])
+    schema = series.select(*keys, date).schema.add("_ewm", ArrayType(DoubleType()))
+    ewm = series.select(*keys, date, value).groupBy(*keys).applyInPandas(means, schema)
     if as_wide:
-        return wide
-    return long_form(wide, [*keys, date], names, ["alpha", "lag"])
+        lagged = ewm.select(*keys, date, *[F.lag("_ewm", L).over(w).alias(f"_a{L}") for L in lags])
+        return lagged.select(*keys, date, *[F.get(f"_a{L}", F.lit(j)).alias(f"_e{j}_{L}")
+                                            for j in range(len(alphas)) for L in lags])
+    shifted = [F.struct(F.lit(int(L)).alias("lag"), F.lag("_ewm", L).over(w).alias("means")) for L in lags]
+    each = [F.struct(F.lit(float(a)).alias("alpha"), F.get("_l.means", F.lit(j)).alias("value"))
+            for j, a in enumerate(alphas)]
+    return (ewm.select(*keys, date, F.array(*shifted).alias("_ls"))
+            .select(*keys, date, F.explode("_ls").alias("_l"))
+            .select(*keys, date, "_l.lag", F.explode(F.array(*each)).alias("_e"))
+            .select(*keys, date, "_e.alpha", "lag", "_e.value"))
 
 
 def by_series(keys=KEYS) -> Window:

@@ -21,7 +21,8 @@ def auction_lot_records(spark: SparkSession, base: str, base_url: str = BASE_URL
                         out_dir: str | None = None, loaded_at: str | None = None) -> DataFrame:
     """Typed lot records; raw rows (stamped once with the load time) and parsed rows are appended."""
     root = f"{out_dir or output_root(spark)}/auctions"
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
+    loaded_at = loaded_at or spark.range(1).select(F.localtimestamp().cast("string")).first()[0]
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
     raw = read_table(spark, base, "auction_lots")
     write_table(raw.withColumn("loaded_at", stamp), f"{root}/raw_lots", mode="append")
     clean = ops.parse_lots(raw, base_url).distinct()

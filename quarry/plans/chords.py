@@ -29,7 +29,11 @@ def _clip_vectors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
 
 
 def train(spark: SparkSession, base: str, seed: int = SEED):
-    """(model, standardisation stats, code dictionary, split rows with features)."""
+    """(model, standardisation stats, code dictionary, split rows with features).
+
+    Only clips of the training split are learned from.  Where every chord has
+    too few clips for that split to hold any, the model is None.
+    """
     vec, dictionary = _clip_vectors(spark, base)
     labelled = vec.where(F.col("chord_idx") >= 0)
     stats = vectors.position_stats(labelled, "raw")
@@ -38,47 +42,51 @@ def train(spark: SparkSession, base: str, seed: int = SEED):
     rows = std.join(split.select("clip_id", "split"), "clip_id").cache()
     tr = rows.where(F.col("split") == "train")
     va = rows.where(F.col("split") == "validation")
-    # Classes of one or two groups put nothing in training (floor(0.7 n) = 0);
-    # with no training rows at all the model is fitted on every labelled clip.
-    if tr.limit(1).count() == 0:
-        tr = rows
-    if va.limit(1).count() == 0:
-        va = tr
-    model, acc, _ = vectors.train_classifier(tr, va, "features", "chord_idx")
-    return model, stats, dictionary, rows, acc
+    if tr.isEmpty():
+        return None, stats, dictionary, rows
+    model, _, _ = vectors.train_classifier(tr, va, "features", "chord_idx")
+    return model, stats, dictionary, rows
+
+
+def _predict(model, dictionary: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``probs``, ``predicted`` and ``predicted_chord``; null without a model."""
+    if model is None:
+        return rows.select("*", F.lit(None).cast("array<double>").alias("probs"),
+                           F.lit(None).cast("int").alias("predicted"), F.lit(None).cast("string").alias("predicted_chord"))
+    names = dictionary.select(F.col("chord_idx").alias("predicted"), F.col("chord").alias("predicted_chord"))
+    return vectors.score(model, rows, "features").join(names, "predicted", "left")
 
 
 def chord_classifier(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Train, keep the best validation model (written), and score the held-out clips."""
-    model, _, dictionary, rows, acc = train(spark, base)
-    model.write().overwrite().save(f"{out_dir or output_root(spark)}/chords/model")
-    scored = vectors.score(model, rows.where(F.col("split") != "train"), "features")
-    names = dictionary.select(F.col("chord_idx").alias("predicted"), F.col("chord").alias("predicted_chord"))
-    return (scored.join(names, "predicted", "left")
-            .select("clip_id", "split", "chord", "chord_idx", "predicted", "predicted_chord", "probs"))
+    model, _, dictionary, rows = train(spark, base)
+    if model is not None:
+        model.write().overwrite().save(f"{out_dir or output_root(spark)}/chords/model")
+    return _predict(model, dictionary, rows.where(F.col("split") != "train")).select(
+        "clip_id", "split", "chord", "chord_idx", "predicted", "predicted_chord", "probs")
 
 
-def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Score every one-second segment of every clip with the trained chord model."""
-    model, stats, dictionary, _, _ = train(spark, base)
+def _score_segments(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions for every one-second segment, and the code dictionary."""
+    model, stats, dictionary, _ = train(spark, base)
     segs = signal.clip_segments(read_table(spark, base, "clips")).join(
         read_table(spark, base, "clips").select("clip_id", "sample_rate"), "clip_id")
     feats = spectral_features(segs, ("clip_id", "segment"))
     vec = feats.select("clip_id", "segment", pooled_vector(feats).alias("raw"))
     std = vectors.standardize(vec, stats, "raw", "features")
-    scored = vectors.score(model, std, "features")
-    names = dictionary.select(F.col("chord_idx").alias("predicted"), F.col("chord").alias("predicted_chord"))
-    return scored.join(names, "predicted", "left").select(
-        "clip_id", "segment", "predicted", "predicted_chord", "probs")
+    return _predict(model, dictionary, std).select(
+        "clip_id", "segment", "predicted", "predicted_chord", "probs"), dictionary
+
+
+def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Score every one-second segment of every clip with the trained chord model."""
+    return _score_segments(spark, base)[0]
 
 
 def top_labels(spark: SparkSession, base: str, k: int = 5, nth: int = 2) -> DataFrame:
     """Top-k chords per segment as percentage text and the n-th ranked chord."""
-    _, _, dictionary, _, _ = train(spark, base)
-    names = F.collect_list(F.struct("chord_idx", "chord"))
-    lookup = dictionary.select(F.sort_array(names).alias("d")).select(
-        F.transform("d", lambda e: e["chord"]).alias("labels")).first()["labels"]
-    scored = batch_scoring(spark, base)
+    scored, dictionary = _score_segments(spark, base)
+    lookup = [r["chord"] for r in dictionary.orderBy("chord_idx").collect()]  # one row per chord
     ranked = F.sort_array(F.transform("probs", lambda p, i: F.struct((-p).alias("neg"), i.alias("idx"))))
     label_of = F.array(*[F.lit(x) for x in lookup]) if lookup else F.array().cast("array<string>")
     top = F.slice(ranked, 1, k)

@@ -5,9 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.operators import basket, datasets, documents, growth, listings
-from quarry.operators.graph import connected_components
+from quarry.operators import basket, datasets, documents, growth, listings, series
+from quarry.operators.graph import connected_components, louvain_communities
 from quarry.operators.web import _RecordParser, page_link_list, page_text_of
+from quarry.plans import auctions, chords, vehicles
 from quarry.plans.web import frontier
 from quarry.streaming.ingest import dedup_lot_files
 
@@ -88,3 +89,55 @@ def test_late_lot_snapshots_are_kept(spark, tmp_path):
         dedup_lot_files(spark, landing, sink, str(tmp_path / "state"), "https://lots.example")
     assert spark.read.parquet(sink).count() == 2
     assert os.path.isdir(sink)
+
+
+def _communities(spark, pairs):
+    edges = spark.createDataFrame([(a, b, float(w)) for a, b, w in pairs], "src long, dst long, weight double")
+    return {r["node"]: r["community"] for r in louvain_communities(edges).collect()}
+
+
+def test_joined_nodes_share_a_community(spark):
+    assert _communities(spark, [(2, 3, 1.0), (8, 9, 0.0)]) == {2: 2, 3: 2, 8: 8, 9: 9}
+
+
+def test_communities_of_a_ring_of_cliques(spark):
+    pairs = [(4 * c + i, 4 * c + j, 1) for c in range(6) for i in range(4) for j in range(i + 1, 4)]
+    ring = [(4 * c + 3, 4 * ((c + 1) % 6), 1) for c in range(6)]
+    assert _communities(spark, pairs + ring) == {n: n // 4 * 4 for n in range(24)}
+
+
+def test_weighted_means_keep_very_old_days(spark):
+    days = [(d, dt.date(2023, 1, 1) + dt.timedelta(d), 1e30 if d == 0 else 0.0) for d in range(120)]
+    rows = spark.createDataFrame([(k, day, x * k) for k in (1, 2) for _, day, x in days],
+                                 "department_id int, order_date date, gross_sales double")
+    got = {(r["department_id"], r["lag"]): r["value"] for r in
+           series.ewm_features(rows, alphas=[0.6], lags=[0, 19, 120]).where("order_date = '2023-04-30'").collect()}
+    for k in (1, 2):
+        for lag in (0, 19):
+            want = k * 1e30 * 0.4 ** (119 - lag) / sum(0.4 ** i for i in range(120 - lag))
+            assert abs(got[k, lag] / want - 1) < 1e-9
+        assert got[k, 120] is None
+
+
+def test_price_text_can_be_written_again_and_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "2020-1", "Ação; nova", "1,50"), (2, "x", None, "3,00")],
+                                 "k long, year string, name string, valor_text string")
+    path = str(tmp_path / "prices")
+    vehicles.append_locale_text(spark, rows.limit(1), path)
+    for _ in range(2):
+        vehicles.append_locale_text(spark, rows, path)
+    assert sorted(vehicles.read_locale_text(spark, path, rows.schema).collect()) == sorted(rows.collect())
+    text = "".join(f.read_text("utf-8") for f in sorted((tmp_path / "prices").glob("[!._]*")))
+    assert text.splitlines()[0] == "k;year;name;valor_text" and len(text.splitlines()) == 3
+
+
+def test_snapshot_has_one_load_time(spark, odd, tmp_path):
+    auctions.auction_lot_records(spark, odd, out_dir=str(tmp_path))
+    times = [spark.read.parquet(f"{tmp_path}/auctions/{t}").select("loaded_at").distinct().collect()
+             for t in ("raw_lots", "clean_lots")]
+    assert len(times[0]) == 1 and times[0] == times[1]
+
+
+def test_chords_with_too_few_clips_to_learn_from(spark, odd):
+    held = chords.chord_classifier(spark, odd).collect()
+    assert held and all(r["predicted"] is None and r["split"] != "train" for r in held)
