@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quarry.session import LineageCutter
 
+#: Gains in modularity below this are rounding noise, which could keep nodes moving for ever.
+LEAST_GAIN = 1e-12
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
@@ -90,64 +93,67 @@ def louvain_communities(edges: DataFrame, weight: str = "weight", resolution: fl
     return member.join(names, "community").select("node", F.col("name").alias("community"))
 
 
-def _modularity(links: DataFrame, labels: DataFrame, two_m: float, resolution: float) -> float:
-    of = labels.select("node", "community")
-    inside = (links.join(of.toDF("src", "a"), "src").join(of.toDF("dst", "b"), "dst").where("a = b")
-              .agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("inside")))
-    squares = labels.groupBy("community").agg(F.sum("k").alias("tot")).agg(F.sum(F.col("tot") * F.col("tot")).alias("sq"))
-    row = inside.crossJoin(squares).first()  # one row each
-    return row["inside"] / two_m - resolution * row["sq"] / two_m ** 2
-
+def _survey(links: DataFrame, labels: DataFrame, two_m: float, resolution: float) -> DataFrame:
+    """Per node its ``community``, the ``new`` one that suits it better (else null) and the ``gain``.
 
-def _wishes(links: DataFrame, labels: DataFrame, two_m: float, resolution: float) -> DataFrame:
-    """(node, old, new, gain) for nodes that another community suits better than their own."""
+    ``inside`` and ``share`` add up to the two terms of modularity.
+    """
     tot = labels.groupBy("community").agg(F.sum("k").alias("tot"))
     me = labels.join(tot, "community").select(
         F.col("node").alias("src"), F.col("community").alias("old"), "k", (F.col("tot") - F.col("k")).alias("others"))
-    near = (links.where("src <> dst").join(labels.select(F.col("node").alias("dst"), "community"), "dst")
-            .groupBy("src", "community").agg(F.sum("w").alias("inward")))
+    loop = F.col("src") == F.col("dst")
+    near = (links.join(labels.select(F.col("node").alias("dst"), "community"), "dst").groupBy("src", "community")
+            .agg(F.sum("w").alias("all"), F.sum(F.when(loop, 0.0).otherwise(F.col("w"))).alias("inward")))
     own = F.col("community") == F.col("old")
     score = lambda inward, total: F.round((inward - resolution * F.col("k") * total / two_m) / two_m, 15)
     scored = near.join(me, "src").join(tot, "community").withColumn("score", score(F.col("inward"), F.col("tot")))
-    return (scored.groupBy("src", "old").agg(
-                F.min_by("community", F.when(~own, F.struct(-F.col("score"), F.col("community")))).alias("new"),
-                F.max(F.when(~own, F.col("score"))).alias("best"),
-                F.max(score(F.coalesce(F.when(own, F.col("inward")), F.lit(0.0)), F.col("others"))).alias("stay"))
-            .where("best > stay").select(F.col("src").alias("node"), "old", "new", (F.col("best") - F.col("stay")).alias("gain")))
+    found = scored.groupBy("src", "old", "k", "others").agg(
+        F.min_by("community", F.when(~own, F.struct(-F.col("score"), F.col("community")))).alias("new"),
+        F.max(F.when(~own, F.col("score"))).alias("best"),
+        F.max(score(F.when(own, F.col("inward")).otherwise(0.0), F.col("others"))).alias("stay"),
+        F.sum(F.when(own, F.col("all")).otherwise(0.0)).alias("inside"))
+    return found.select(F.col("src").alias("node"), F.col("old").alias("community"), "k",
+                        F.when(F.col("best") - F.col("stay") > LEAST_GAIN, F.col("new")).alias("new"),
+                        (F.col("best") - F.col("stay")).alias("gain"),
+                        "inside", (F.col("k") * (F.col("others") + F.col("k"))).alias("share"))
 
 
 def _move_nodes(cutter: LineageCutter, links: DataFrame, resolution: float, seed: int) -> DataFrame | None:
-    """(node, community, k) once no node wants to move, or None if none wanted to from the start.
+    """(node, community) once no node wants to move, or None if none wanted to from the start.
 
-    Half of the willing nodes move at once.  If that doesn't raise modularity
-    (two neighbours may have swapped places), only moves that share no
+    Three quarters of the willing nodes move at once.  If that doesn't raise
+    modularity (neighbours may have swapped places), only moves that share no
     community with a better one are made: their gains add up exactly.  So
     modularity rises in every round, and the rounds come to an end.
     """
-    labels = cutter.cut(links.groupBy("src").agg(F.sum("w").alias("k")).select(
+    degree = cutter.cut(links.groupBy("src").agg(F.sum("w").alias("k")).select(
         F.col("src").alias("node"), F.col("src").alias("community"), "k"))
-    two_m = labels.agg(F.sum("k")).first()[0]
+    two_m = degree.agg(F.sum("k")).first()[0]
     if not two_m:
         return None
-    quality, rounds = _modularity(links, labels, two_m, resolution), 0
-    while True:
-        wishes = cutter.cut(_wishes(links, labels, two_m, resolution))
-        if wishes.isEmpty():
-            return labels if rounds else None
+
+    def survey(labels: DataFrame) -> tuple[DataFrame, int, float]:
+        table = cutter.cut(_survey(links, labels, two_m, resolution))
+        row = table.agg(F.count("new"), F.sum("inside"), F.sum("share")).first()
+        return table, row[0], row[1] / two_m - resolution * row[2] / two_m ** 2
+
+    table, willing, quality = survey(degree)
+    rounds = 0
+    while willing:
         rounds += 1
-        half = wishes.where(F.xxhash64("node", F.lit(seed), F.lit(rounds)) % 2 == 0)
-        moved = cutter.cut(_relabel(labels, half))
-        reached = _modularity(links, moved, two_m, resolution)
-        if reached <= quality:
-            rank = F.struct("gain", "node")
-            best = (wishes.select(F.explode(F.array("old", "new")).alias("touched"), rank.alias("rank"))
-                    .groupBy("touched").agg(F.max("rank").alias("rank")))
-            alone = best.groupBy(F.col("rank.node").alias("node")).count().where("count = 2").select("node")
-            moved = cutter.cut(_relabel(labels, wishes.join(alone, "node")))
-            reached = _modularity(links, moved, two_m, resolution)
-        labels, quality = moved, reached
-
-
-def _relabel(labels: DataFrame, moves: DataFrame) -> DataFrame:
-    return labels.join(moves.select("node", "new"), "node", "left").select(
-        "node", F.coalesce("new", "community").alias("community"), "k")
+        goes = F.col("new").isNotNull() & (F.pmod(F.xxhash64("node", F.lit(seed), F.lit(rounds)), F.lit(4)) > 0)
+        moved = survey(table.select("node", F.when(goes, F.col("new")).otherwise(F.col("community")).alias("community"), "k"))
+        if moved[2] <= quality + LEAST_GAIN:
+            moved = survey(_moves_apart(table))
+        table, willing, quality = moved
+    return table.select("node", "community") if rounds else None
+
+
+def _moves_apart(table: DataFrame) -> DataFrame:
+    """Labels after the moves that are the best one for both communities they touch."""
+    rank = F.struct("gain", "node").alias("rank")
+    best = (table.where("new is not null").select(F.explode(F.array("community", "new")).alias("touched"), rank)
+            .groupBy("touched").agg(F.max("rank").alias("rank")))
+    alone = best.groupBy(F.col("rank.node").alias("node")).agg(F.count("*").alias("sides")).where("sides = 2")
+    return table.join(alone, "node", "left").select(
+        "node", F.when(F.col("sides").isNotNull(), F.col("new")).otherwise(F.col("community")).alias("community"), "k")
