@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import decontaminate
 from quarry.llm.line_dedup import dedup_lines
-from quarry.llm.queries import toxicity_training_rows
+from quarry.llm.queries import toxicity_labels
 from quarry.llm.simhash import drop_near_duplicates
 from quarry.llm.source_mix import mix_sources
 from quarry.llm.toxicity import toxicity_scores
@@ -21,7 +21,7 @@ from quarry.sources.tables import table_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = toxicity_scores(docs, toxicity_training_rows(spark, docs, sf_dir))
+    scored = toxicity_scores(docs, docs, toxicity_labels(spark, sf_dir))
     return scored.where("predicted = 0").select("row.*")
 
 

@@ -90,15 +90,14 @@ def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
     docs = _read(spark, base, "documents")
-    return toxicity_scores(docs, toxicity_training_rows(spark, docs, base), keep=["doc_id"]) \
+    return toxicity_scores(docs, docs, toxicity_labels(spark, base), keep=["doc_id"]) \
         .select("row.doc_id", "score", "predicted") \
         .select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 
 
-def toxicity_training_rows(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The labelled documents outside the held-out fold, as (text, toxic)."""
-    labels = _read(spark, base, "labels").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id").where(_fold(4) != 2).select("text", "toxic")
+def toxicity_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity labels outside the held-out fold."""
+    return _read(spark, base, "labels").where(_fold(4) != 2).select("doc_id", "toxic")
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

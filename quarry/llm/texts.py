@@ -47,19 +47,29 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list], Iterable[Seq
     return frame.mapInArrow(run, schema)
 
 
-def labelled_sample(docs: DataFrame, label: str, per_class: int, seed: int = 5) -> tuple[list, dict]:
-    """About ``per_class`` (text, label) rows of every label for fitting a model, and all rows per label.
+def labelled_sample(texts: DataFrame, label: str, per_class: int, labels: DataFrame | None = None,
+                    seed: int = 5) -> tuple[list, dict]:
+    """About ``per_class`` different (text, label) rows of every label for fitting a model, and all rows per label.
 
-    Rows are chosen by a hash of their text, so the sample doesn't depend on
-    partitions.  Null labels and texts are left out.
+    The label is a column of ``texts`` or, by doc_id, of ``labels``.  Texts are
+    chosen by a hash, so the sample doesn't depend on partitions, copies count
+    as one, and only the chosen texts are moved.  Null labels and texts are
+    left out.
     """
-    known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    known = texts.where(F.col("text").isNotNull())
+    key = F.xxhash64(F.lit(seed), "text").alias("key")
+    if labels is None:
+        keyed = known.select(key, F.col(label).alias("label"))
+    else:
+        keyed = known.select("doc_id", key).join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
+    different = keyed.where(F.col("label").isNotNull()).groupBy("label", "key").count()
+    sizes, share = {}, F.lit(0.0)
+    for value, rows, n in different.groupBy("label").agg(F.sum("count"), F.count("*")).collect():
+        sizes[value] = rows
+        share = F.when(F.col("label") == value, per_class / n).otherwise(share)
     if not sizes:
         return [], {}
-    share = F.lit(0.0)
-    for value, n in sizes.items():
-        share = F.when(F.col(label) == value, per_class / n).otherwise(share)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("text")), F.lit(1_000_000)) / 1e6
-    rows = known.where(draw < share).select(F.col("text").cast("binary"), label).collect()
+    chosen = different.where(F.shiftrightunsigned("key", 11) / 2.0 ** 53 < share).select("key", "label")
+    rows = known.select(key, "text").join(F.broadcast(chosen), "key") \
+        .groupBy("key", "label").agg(F.first("text").cast("binary").alias("text")).select("text", "label").collect()
     return sorted((bytes(r[0]), r[1]) for r in rows), sizes

@@ -109,16 +109,17 @@ def log_odds(texts: list[bytes | None], scores: np.ndarray) -> tuple[np.ndarray,
     return total / np.maximum(n, 1), n
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, per_class: int = 2500,
-                    keep: list[str] | None = None) -> DataFrame:
+def toxicity_scores(docs: DataFrame, texts: DataFrame, labels: DataFrame, threshold: float = 0.3,
+                    per_class: int = 2500, keep: list[str] | None = None) -> DataFrame:
     """Per document: ``row``, ``score`` (0 to 1, higher for toxic) and ``predicted`` (1 from ``threshold`` on).
 
-    ``labelled`` has the columns text and toxic (0 or 1); the model is fitted
-    on the driver on about ``per_class`` rows of each.  Scores are corrected
-    for the share of toxic rows in all of ``labelled``.  Null and empty texts
-    get that share; with one label only, every text gets it.
+    The model learns from ``texts`` (doc_id, text) with a ``toxic`` of 0 or 1
+    in ``labels`` by doc_id; it is fitted on the driver on about ``per_class``
+    different texts of each.  Scores are corrected for the share of toxic rows
+    among all labelled ones.  Null and empty texts get that share; with one
+    label only, every text gets it.
     """
-    rows, sizes = labelled_sample(labelled, "toxic", per_class)
+    rows, sizes = labelled_sample(texts, "toxic", per_class, labels)
     picked = {c: sum(label == c for _, label in rows) for c in (0, 1)}
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if min(picked.values()):

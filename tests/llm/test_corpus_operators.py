@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (decontamination, language_id, license_scan, line_dedup, quality_rules, repeated_passages,
-                        simhash, source_mix, token_counts, toxicity)
+                        simhash, source_mix, texts, token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row string"
 BLANK = "[ \t-\r]"
@@ -34,7 +34,7 @@ def odd_rows(spark):
 
 
 def labelled(docs):
-    return docs.select("text", (F.col("doc_id") % 2).cast("int").alias("toxic"), "lang")
+    return docs.select("doc_id", "text", (F.col("doc_id") % 2).cast("int").alias("toxic"), "lang")
 
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -47,7 +47,7 @@ OPERATORS = {
     "licenses": lambda d: license_scan.license_notices(d),
     "languages": lambda d: language_id.identify_languages(d, labelled(d)),
     "passages": lambda d: repeated_passages.cut_repeated_passages(d),
-    "toxicity": lambda d: toxicity.toxicity_scores(d, labelled(d)),
+    "toxicity": lambda d: toxicity.toxicity_scores(d, d, labelled(d)),
     "mix": lambda d: source_mix.mix_sources(d),
 }
 
@@ -195,10 +195,18 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     train, test = docs.where("doc_id < 400"), docs.where("doc_id >= 400")
     found = language_id.identify_languages(test, train).collect()
     assert all(r["lang_pred"] == r["row"]["lang"] for r in found)
-    scored = toxicity.toxicity_scores(test, train).collect()
+    scored = toxicity.toxicity_scores(test, train, train).collect()
     assert sum(r["predicted"] == r["row"]["toxic"] for r in scored) >= 195
     unseen = spark.createDataFrame([(1, " ".join([word("x") for _ in range(40)] + ["dunderheads", "nincompooop"]))], "doc_id long, text string")
-    assert toxicity.toxicity_scores(unseen, train).first()["predicted"] == 1
+    assert toxicity.toxicity_scores(unseen, train, train).first()["predicted"] == 1
+
+
+def test_copies_count_once_in_a_training_sample(spark):
+    docs = table(spark, ["copy"] * 500 + [None, "", "other"])
+    labels = docs.select("doc_id", (F.col("doc_id") > 500).cast("int").alias("toxic"))
+    rows, sizes = texts.labelled_sample(docs, "toxic", 10, labels)
+    assert rows == [(b"", 1), (b"copy", 0), (b"other", 1)] and sizes == {0: 500, 1: 2}
+    assert texts.labelled_sample(docs, "lang", 10) == ([(b"", "en"), (b"copy", "en"), (b"other", "en")], {"en": 502})
 
 
 def test_passages_that_occur_twice(spark):
