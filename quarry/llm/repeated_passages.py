@@ -6,19 +6,27 @@ surroundings of the others meet by anchor.  There the suffixes are put in order
 of their first ``length`` bytes and, among equals, of their place in the corpus,
 which is what a longest-previous-factor array needs: a neighbour with a smaller
 place is an earlier match, one with a larger place a later match.
+
+An anchor in a very common passage has too many surroundings for one task.  They
+are dealt to several, and compared there in pieces; then the first place of each
+passage in every piece meets those of the other pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import map_texts
 from quarry.session import LineageCutter
 
 ANCHOR = 32
+#: Bytes around one anchor that are compared in one piece.
+PART = 1 << 20
 
 
 def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -60,41 +68,69 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _matches(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Byte spans of the passages that another row or place of ``table`` has too."""
-    names = ["doc_id", "start", "end", "later"]
-    if not len(table):
-        return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(),) * 3 + (pa.bool_(),)], names)
+    """Byte spans of the passages that another row or place of ``table`` has too.
+
+    Other tables may hold more surroundings of the anchors with a ``part``.
+    The first place of each of their passages comes with its ``key`` and
+    ``hash``, even if it has no match here; ``later`` then says if it has one.
+    """
+    table = table.take(np.lexsort([table["first"].to_numpy(), table["doc_id"].to_numpy()]))
     parts = [p.as_py() for p in table["bytes"]]
     sizes = np.array([*map(len, parts)])
     hashes = run_hashes(np.frombuffer(b"".join(parts), np.uint8), length)
     owner = np.repeat(np.arange(len(parts)), sizes - length + 1)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
     suffix = hashes[(np.cumsum(sizes) - sizes)[owner] + offset]
-    order = np.argsort(suffix, kind="stable")  # rows come in order of place
+    order = np.argsort(suffix, kind="stable")  # rows are in order of place
     equal = suffix[order][1:] == suffix[order][:-1]
     earlier, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
     earlier[order[1:]], later[order[:-1]] = equal, equal
-    spans = []
-    for found, is_later in ((earlier, True), (later & ~earlier, False)):
+    split = table["part"].is_valid().to_numpy()[owner]
+    first = np.flatnonzero(split & ~earlier)
+    spans = [(owner[first], offset[first], offset[first] + length, later[first])]
+    for found, is_later in ((earlier, True), (later & ~earlier & ~split, False)):
         edge = np.flatnonzero(found)
         if len(edge):
             cut = np.flatnonzero((np.diff(edge) > 1) | (np.diff(owner[edge]) > 0))
-            first, last = edge[np.concatenate([[0], cut + 1])], edge[np.concatenate([cut, [len(edge) - 1]])]
-            spans.append((owner[first], offset[first], offset[last] + length, np.full(len(first), is_later)))
-    if not spans:
-        return _matches(table.slice(0, 0), length)
+            start, end = edge[np.concatenate([[0], cut + 1])], edge[np.concatenate([cut, [len(edge) - 1]])]
+            spans.append((owner[start], offset[start], offset[end] + length, np.full(len(start), is_later)))
     own, start, end, flag = (np.concatenate(x) for x in zip(*spans))
-    base = table["first"].to_numpy()[own]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (
-        table["doc_id"].to_numpy()[own], base.astype(np.int64) + start, base.astype(np.int64) + end, flag)], names)
+    base = table["first"].to_numpy()[own].astype(np.int64)
+    known = np.arange(len(own)) >= len(first)
+    codes = np.concatenate([suffix[first].view(np.int64), np.zeros(len(own) - len(first), np.int64)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(table["doc_id"].to_numpy()[own]), pa.array(base + start), pa.array(base + end), pa.array(flag),
+         pa.array(table["key"].to_numpy()[own], mask=known), pa.array(codes, mask=known)],
+        ["doc_id", "start", "end", "later", "key", "hash"])
+
+
+def compare(batches: Iterable[pa.RecordBatch], length: int, limit: int = 4 * PART) -> Iterator[pa.RecordBatch]:
+    """The matches of rows that come in order of ``key``, with little more than ``limit`` bytes held at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            held.append(batch.slice(at, 256))
+            size += held[-1].nbytes
+            if size > limit:
+                table = pa.Table.from_batches(held).combine_chunks()
+                keys, whole = table["key"].to_numpy(), len(table)
+                if not table["part"][-1].is_valid:  # the last anchor may go on in the next rows
+                    whole = int(np.searchsorted(keys, keys[-1]))
+                if whole:
+                    yield _matches(table.slice(0, whole), length)
+                held = table.slice(whole).to_batches()
+                size = table.slice(whole).nbytes
+    if size:
+        yield _matches(pa.Table.from_batches(held), length)
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, part: int = PART) -> DataFrame:
     """(doc_id, start, end, later): bytes of passages of ``length`` bytes or more that occur elsewhere too.
 
     ``later`` is true where an earlier place (by doc_id, then offset) has the
     passage, false for first copies.  Spans may overlap.  Texts with equal
-    bytes are compared once, as the one with the smallest doc_id.
+    bytes are compared once, as the one with the smallest doc_id.  An anchor
+    with more than ``part`` bytes around it is dealt to several tasks.
     """
     cutter = LineageCutter(docs.sparkSession, "passages")
     known = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
@@ -115,32 +151,25 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     places = map_texts(known, start, {"key": pa.list_(pa.int64()), "first": pa.list_(pa.int32()),
                                       "last": pa.list_(pa.int32()), "twice": pa.list_(pa.bool_())}, ["doc_id"]) \
         .select("row.doc_id", F.explode(F.arrays_zip("key", "first", "last", "twice")).alias("a")).select("doc_id", "a.*")
-    again = places.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice")) \
-        .where("n > 1 OR twice").select("key")
-    wanted = places.join(again, "key", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first", "last")).alias("places")) \
+    again = places.groupBy("key").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n"),
+                                      F.sum(F.col("last") - F.col("first") + length).alias("size")) \
+        .where("n > 1").select("key", F.when(F.col("size") > part, F.ceil(F.col("size") / part)).alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id", "first"), F.col("parts")).cast("int").alias("part")  # null if there is one only
+    wanted = places.join(again, "key").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "first", "last", own)).alias("places")) \
         .join(whole.where("later").select("doc_id").distinct(), "doc_id", "left_anti")
     around = known.select("doc_id", "text").join(wanted, "doc_id").select(
         "doc_id", F.col("text").cast("binary").alias("text"), F.explode("places").alias("a")).select(
-        "a.key", "doc_id", "a.first", F.expr(f"substring(text, a.first + 1, a.last - a.first + {length})").alias("bytes"))
-    ordered = around.repartition("key").sortWithinPartitions("key", "doc_id", "first")
-
-    def run(batches):
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size > 4_000_000:
-                table = pa.Table.from_batches(held).combine_chunks()
-                keys = table["key"].to_numpy()
-                whole = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on in the next batch
-                yield _matches(table.slice(0, whole), length)
-                held = table.slice(whole).to_batches()
-                size = table.slice(whole).nbytes
-        if held:
-            yield _matches(pa.Table.from_batches(held), length)
-
-    return ordered.mapInArrow(run, "doc_id long, start long, end long, later boolean").unionByName(whole)
+        "a.key", "a.part", "doc_id", "a.first", F.expr(f"substring(text, a.first + 1, a.last - a.first + {length})").alias("bytes"))
+    ordered = around.repartition("key", "part").sortWithinPartitions("key")
+    found = cutter.cut(ordered.mapInArrow(lambda batches: compare(batches, length),
+                                          "doc_id long, start long, end long, later boolean, key long, hash long"))
+    same = Window.partitionBy("key", "hash").orderBy("doc_id", "start")
+    merged = found.where("key IS NOT NULL").select(
+        "doc_id", "start", "end", (F.row_number().over(same) > 1).alias("is_later"),
+        (F.col("later") | F.lead("doc_id").over(same).isNotNull()).alias("has_later")) \
+        .where("is_later OR has_later").select("doc_id", "start", "end", F.col("is_later").alias("later"))
+    return found.where("key IS NULL").select("doc_id", "start", "end", "later").unionByName(merged).unionByName(whole)
 
 
 def cut_repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = True,

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,29 @@ def test_passages_that_occur_twice(spark):
             assert bytes(r["kept"]) == bytes(b for b, m in zip(data[d], marks[d]) if not m)
 
 
+def test_a_very_common_passage_is_compared_in_pieces(spark):
+    rng = random.Random(10)
+    blob = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    notice = blob(150)
+    docs = table(spark, [blob(rng.randrange(40, 90)) + notice + blob(60) for _ in range(300)])
+
+    def marked(part):
+        marks = {}
+        for r in repeated_passages.repeated_spans(docs, 50, part).collect():
+            marks.setdefault((r["doc_id"], r["later"]), set()).update(range(r["start"], r["end"]))
+        return marks
+
+    whole, pieces = marked(1 << 30), marked(1000)
+    assert whole == pieces and len({doc for doc, _ in whole}) == 300
+
+    taken = []
+    rows = {"key": [7] * 100, "part": pa.array([0] * 100, pa.int32()), "doc_id": range(100),
+            "first": pa.array([0] * 100, pa.int32()), "bytes": [notice.encode()] * 100}
+    batches = (taken.append(i) or pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in rows.items()}) for i in range(50))
+    next(repeated_passages.compare(batches, 50, 60_000))
+    assert len(taken) < 6  # not all surroundings of the anchor are held at once
+
+
 def test_seats_and_mix(spark):
     assert source_mix.sainte_lague([53, 24, 23], 7).tolist() == [3, 2, 2]
     assert source_mix.sainte_lague([1, 1, 1], 2).tolist() == [1, 1, 0]
