@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import web
@@ -29,10 +29,12 @@ def page_records_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_frontier(spark: SparkSession, base: str, param: str = "page", ahead: int = 100) -> DataFrame:
-    """Per page: the last page number linked through ``param`` (1 if none) and the URLs to fetch next.
+    """Per page: the last page number linked through ``param`` (1 if none) and all pages to fetch next, as a range.
 
-    The URLs are those of the following pages, up to ``ahead`` of them: a crawl
-    finds the rest as it goes on, and one absurd page number can't blow up the list.
+    They are the pages ``next_page`` to ``last_page`` (none if ``next_page`` is
+    larger); the URL of page n is ``url_before``, n, ``url_after``.  So one
+    absurd page number can't blow up the result.  ``urls`` has the first
+    ``ahead`` of them written out; ``page_urls`` gives any other block.
     """
     pages = read_table(spark, base, "pages")
     return frontier(pages.select("page_id", "url"), web.page_links(pages), param, ahead)
@@ -49,9 +51,14 @@ def frontier(pages: DataFrame, links: DataFrame, param: str, ahead: int) -> Data
     after = F.when(url.rlike(known), F.regexp_extract(url, known, 2)).otherwise("")
     here = F.greatest(F.coalesce(number(F.col("url")), F.lit(1)), F.lit(1))
     return pages.join(last, "page_id", "left").select(
-        "page_id", F.coalesce("last_page", F.lit(1)).alias("last_page"), here.cast("long").alias("here"),
-        before.alias("before"), after.alias("after")) \
-        .withColumn("until", F.least(F.col("last_page").cast("long"), F.col("here") + ahead)) \
-        .select("page_id", "last_page", F.when(F.col("until") > F.col("here"), F.transform(
-            F.sequence(F.col("here") + 1, F.greatest("until", F.col("here") + 1)),
-            lambda n: F.concat("before", n.cast("string"), "after"))).otherwise(F.array().cast("array<string>")).alias("urls"))
+        "page_id", F.coalesce("last_page", F.lit(1)).alias("last_page"), (here.cast("long") + 1).alias("next_page"),
+        before.alias("url_before"), after.alias("url_after")) \
+        .withColumn("urls", page_urls(F.col("next_page"), ahead))
+
+
+def page_urls(first: Column, size: int) -> Column:
+    """The URLs of ``size`` pages of a frontier row from page ``first`` on, fewer at the end of its range."""
+    until = F.least(F.col("last_page").cast("long"), first + size - 1)
+    return F.when(until >= first, F.transform(
+        F.sequence(first, F.greatest(until, first)),
+        lambda n: F.concat("url_before", n.cast("string"), "url_after"))).otherwise(F.array().cast("array<string>"))

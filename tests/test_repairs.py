@@ -9,7 +9,7 @@ from quarry.operators import basket, datasets, documents, growth, listings, seri
 from quarry.operators.graph import connected_components, louvain_communities
 from quarry.operators.web import _RecordParser, page_link_list, page_text_of
 from quarry.plans import auctions, chords, vehicles
-from quarry.plans.web import frontier
+from quarry.plans.web import frontier, page_urls
 from quarry.streaming.ingest import dedup_lot_files
 
 
@@ -78,6 +78,17 @@ def test_frontier_keeps_the_search_and_stays_bounded(spark):
     assert (got[3]["last_page"], got[3]["urls"]) == (1, [])
 
 
+def test_frontier_names_every_page_of_a_long_result(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/s?page=1&q=x")], "page_id long, url string")
+    links = spark.createDataFrame([(1, "http://a.example/s?page=500")], "page_id long, link string")
+    found = frontier(pages, links, "page", 100)
+    row = found.first()
+    urls = [f"{row['url_before']}{n}{row['url_after']}" for n in range(row["next_page"], row["last_page"] + 1)]
+    assert urls == [f"http://a.example/s?page={n}&q=x" for n in range(2, 501)]
+    blocks = found.select(*[page_urls(F.col("next_page") + at, 100) for at in range(0, 600, 100)]).first()
+    assert [url for block in blocks for url in block] == urls
+
+
 def test_late_lot_snapshots_are_kept(spark, tmp_path):
     # made-up lot cards: the second file holds one card 500 days older than the first, and a repeat
     columns = "titulo string, imagem string, status_lote string, lance_atual string, visitas_lances string, " \
