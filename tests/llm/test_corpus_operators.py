@@ -181,6 +181,20 @@ def test_license_templates(spark):
     assert (got[3]["n_base"], got[3]["first_word"], got[3]["last_word"]) == (2, 0, 2)
 
 
+def test_license_notices_with_long_names_or_changed_conditions(spark):
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby " \
+            "granted, provided that the above copyright notice and this permission notice appear in all copies. "
+    rest = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ' \
+           "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, " \
+           "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR " \
+           "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN " \
+           "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    texts = ["Copyright (c) 1989, 1993 The Regents of the University of California. All rights reserved.",
+             grant + rest, grant + "Military use is forbidden. " + rest]  # the last condition is made up for the test
+    got = {r["row"]["doc_id"]: r["labels"] for r in license_scan.license_notices(table(spark, texts)).collect()}
+    assert got == {1: ["all-rights-reserved"], 2: ["isc"], 3: []}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(8)
     parts = {"x": "the ing and tion ea sh".split(), "y": "der ung ich ein sch ge".split()}
