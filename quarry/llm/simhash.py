@@ -176,9 +176,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     and get the component's id, which is null if nobody in it has one;
     repeated rows are returned as often as they occur.
     """
-    cutter = LineageCutter(docs.sparkSession, "simhash")
-    prints = cutter.cut(fingerprints(docs, shingle, ["doc_id"]).select("row.doc_id", "fingerprint"))
-    codes = cutter.cut(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    return _components(fingerprints(docs, shingle, ["doc_id"]).select("row.doc_id", "fingerprint"), "doc_id", max_bits)
+
+
+def _components(prints: DataFrame, name: str, max_bits: int) -> DataFrame:
+    """(``name``, fingerprint, component_id), the last being the smallest ``name`` reachable over links."""
+    cutter = LineageCutter(prints.sparkSession, "simhash")
+    prints = cutter.cut(prints)
+    codes = cutter.cut(prints.groupBy("fingerprint").agg(F.min(name).alias("first")))
     reached = connected_components(near_links(codes.select("fingerprint"), max_bits))
     group = F.coalesce("component", "fingerprint")
     owner = codes.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
@@ -186,14 +191,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     owner = cutter.cut(owner)
     smallest = owner.groupBy("group").agg(F.min("first").alias("component_id"))
     labels = owner.join(smallest, "group").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels, "fingerprint").select(name, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document left of each group of near-duplicates: that with the smallest doc_id.
+    """``docs`` with exactly one row left of each group of near-duplicates: one with the smallest doc_id.
 
-    Rows without a doc_id can't be named, so they stay; rows that repeat a
-    doc_id are one document.
+    Rows are told apart by a key of their own, so repeated rows, rows without a
+    doc_id and different texts under one doc_id are treated like any others.
+    The key is written with the rows, as it may change when they are read again.
     """
-    copies = near_duplicates(docs, shingle, max_bits).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = LineageCutter(docs.sparkSession, "survivors").cut(
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("key")))
+    name = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "row.key").alias("name")
+    prints = fingerprints(keyed.select("doc.doc_id", "doc.text", "key"), shingle, ["doc_id", "key"]).select(name, "fingerprint")
+    copies = _components(prints, "name", max_bits).where("name <> component_id").select("name.key")
+    return keyed.join(copies, "key", "left_anti").select("doc.*")

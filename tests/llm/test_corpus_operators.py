@@ -132,6 +132,15 @@ def test_simhash_components_and_survivors(spark):
     assert left.columns == docs.columns and {r[0] for r in left.select("doc_id").collect()} == {1, 2, 3, 4, 5, 6, 10}
 
 
+def test_one_row_is_left_of_each_group_of_copies(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "blue"))
+    # 1: repeated row; 2 and 3: the id of a copy is used again for another text; null: copies without an id
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, two), (3, "third text"), (None, "no id here"), (None, "no id here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = simhash.drop_near_duplicates(docs).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, one), (2, two), (3, "third text"), (None, "no id here")])
+
+
 def test_token_counts_equal_the_library(spark):
     import sentencepiece
 
