@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.additive_quality import quality_scores
 from quarry.llm.decontamination import benchmark_hits
 from quarry.llm.language_id import identify_languages
 from quarry.llm.license_scan import license_notices
@@ -90,8 +91,18 @@ def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
     docs = _read(spark, base, "documents")
-    return toxicity_scores(docs, docs, toxicity_labels(spark, base), keep=["doc_id"]) \
-        .select("row.doc_id", "score", "predicted") \
+    return _with_fold(toxicity_scores(docs, docs, toxicity_labels(spark, base), keep=["doc_id"]))
+
+
+def document_quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """A quality score for each document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, base, "documents")
+    labels = _read(spark, base, "labels").where(_fold(4) != 2).select("doc_id", "quality")
+    return _with_fold(quality_scores(docs, docs, labels, keep=["doc_id"]))
+
+
+def _with_fold(scored: DataFrame) -> DataFrame:
+    return scored.select("row.doc_id", "score", "predicted") \
         .select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 
 

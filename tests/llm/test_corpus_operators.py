@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, language_id, license_scan, line_dedup, quality_rules, repeated_passages,
-                        simhash, source_mix, texts, token_counts, toxicity)
+from quarry.llm import (additive_quality, decontamination, language_id, license_scan, line_dedup, periodic_runs,
+                        quality_rules, repeated_passages, simhash, source_mix, texts, token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, row string"
 BLANK = "[ \t-\r]"
@@ -50,6 +50,8 @@ OPERATORS = {
     "passages": lambda d: repeated_passages.cut_repeated_passages(d),
     "toxicity": lambda d: toxicity.toxicity_scores(d, d, labelled(d)),
     "mix": lambda d: source_mix.mix_sources(d),
+    "quality scores": lambda d: additive_quality.quality_scores(d, d, labelled(d).withColumnRenamed("toxic", "quality")),
+    "runs": lambda d: periodic_runs.periodic_runs(d),
 }
 
 
