@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import ClassVar
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing,
@@ -59,6 +63,18 @@ def output_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Deletes, at the end, the tables that cutters made inside have written."""
+    outer, LineageCutter.made = LineageCutter.made, []
+    try:
+        yield
+    finally:
+        for cutter in LineageCutter.made:
+            cutter.forget()
+        LineageCutter.made = outer
+
+
 class LineageCutter:
     """Writes intermediate tables of one job below the checkpoint folder.
 
@@ -67,6 +83,8 @@ class LineageCutter:
     recomputes the current round.  Each cutter owns a folder unique to its run.
     """
 
+    made: ClassVar[list[LineageCutter]] = []
+
     def __init__(self, spark: SparkSession, job: str) -> None:
         import uuid
 
@@ -74,6 +92,7 @@ class LineageCutter:
         self.root = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
         self.step = 0
         self.written: list[str] = []
+        LineageCutter.made.append(self)
 
     def cut(self, df):
         self.step += 1
