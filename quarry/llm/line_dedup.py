@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import BLANKS, map_texts
+from quarry.llm.texts import BLANKS, map_texts, pack, unpack
 from quarry.session import LineageCutter
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -80,7 +80,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout:
     gone = lines.join(firsts, "key").where(later).groupBy(F.col("doc_id").alias("of_doc")) \
         .agg(F.collect_set("key").alias("gone keys"))
     keep = docs.columns if keep is None else keep
-    marked = docs.join(gone, docs["doc_id"].eqNullSafe(gone["of_doc"]), "left")
+    marked = pack(docs, keep, "doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
 
     def start():
         from hashlib import md5
@@ -93,5 +93,5 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout:
 
         return lambda texts, gone: [*zip(*map(rebuild, texts, gone))] or [[]] * 3
 
-    return map_texts(marked, start, {"kept": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()},
-                     keep, ["gone keys"])
+    return unpack(map_texts(marked, start, {"kept": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()},
+                            ["packed"], ["gone keys"]))

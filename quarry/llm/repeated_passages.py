@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import map_texts
+from quarry.llm.texts import map_texts, pack, unpack
 from quarry.session import LineageCutter
 
 ANCHOR = 32
@@ -185,7 +185,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool =
     spans = repeated_spans(docs, length)
     spans = spans.where("later") if keep_first else spans
     gone = spans.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked = docs.join(gone, F.col("doc_id") == F.col("of_doc"), "left").withColumn("repeated spans", F.col("spans"))
+    marked = pack(docs, docs.columns if keep is None else keep, "doc_id", "text") \
+        .join(gone, F.col("doc_id") == F.col("of_doc"), "left")
 
     def start():
         def cut(text, spans):
@@ -204,4 +205,4 @@ def cut_repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool =
         return lambda texts, spans: [*zip(*map(cut, texts, spans))] or [[]] * 4
 
     results = {"n_bytes": pa.int64(), "starts": pa.list_(pa.int64()), "ends": pa.list_(pa.int64()), "kept": pa.binary()}
-    return map_texts(marked, start, results, docs.columns if keep is None else keep, ["repeated spans"])
+    return unpack(map_texts(marked, start, results, ["packed"], ["spans"]))

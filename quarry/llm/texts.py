@@ -47,6 +47,16 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[list], Iterable[Seq
     return frame.mapInArrow(run, schema)
 
 
+def pack(docs: DataFrame, keep: Sequence[str], *needed: str) -> DataFrame:
+    """The columns in ``keep`` as one struct ``packed``, beside the ``needed`` ones, for joins that add columns."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("packed"), *needed)
+
+
+def unpack(results: DataFrame) -> DataFrame:
+    """The results of ``map_texts`` on ``packed``, with its columns in ``row`` again."""
+    return results.select(F.col("row.packed").alias("row"), *[c for c in results.columns if c != "row"])
+
+
 def labelled_sample(texts: DataFrame, label: str, per_class: int, labels: DataFrame | None = None,
                     seed: int = 5) -> tuple[list, dict]:
     """About ``per_class`` different (text, label) rows of every label for fitting a model, and all rows per label.

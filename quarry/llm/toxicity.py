@@ -42,59 +42,75 @@ def subword_bags(texts: list[bytes | None], step: int = 64) -> Iterator[tuple[in
         yield first, np.concatenate(rows), np.concatenate(buckets)
 
 
+def _trust(holders: np.ndarray, texts: np.ndarray, doubt: float) -> np.ndarray:
+    """From 0 to 1: how far the classes differ in an n-gram's share of texts; one half at ``doubt`` standard errors."""
+    common = holders.sum(axis=0) / texts.sum()
+    error = np.sqrt(common * (1 - common) * (1 / texts).sum()) + 1e-9
+    apart = ((holders[1] / texts[1] - holders[0] / texts[0]) / error / doubt) ** 4
+    return apart / (1 + apart)
+
+
 class SubwordClassifier:
-    """Embeddings and softmax, trained together with Adam on all rows at once.
+    """Embeddings and softmax, trained together with Adam on batches of texts.
 
-    Vectors are learned for the n-grams whose document share differs most
-    between the classes, and by at least ``least`` standard errors; all others
-    keep a zero vector.
+    Every n-gram that two training texts or more have gets a vector; the others
+    say nothing about unseen texts and keep a zero vector.  An n-gram counts the
+    less, the more its shares of the two classes may differ by chance, and
+    vectors shrink a little at every step.
     """
 
-    def __init__(self, grams: int = 4096, least: float = 6.0, size: int = 8, seed: int = 3) -> None:
-        self.grams, self.least, self.size = grams, least, size
+    def __init__(self, size: int = 8, doubt: float = 5.0, seed: int = 3) -> None:
+        self.size, self.doubt = size, doubt
         self.rng = np.random.default_rng(seed)
         self.scores = np.zeros(BUCKETS, np.float32)
         self.bias = 0.0
 
-    def _chosen(self, texts: list[bytes], truth: np.ndarray) -> np.ndarray:
-        holders = np.zeros((2, BUCKETS))
+    def _shares(self, texts: list[bytes], truth: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """The n-grams of each text with their scaled shares of it, and how many texts of each class have an n-gram."""
+        bags, holders = [], np.zeros((2, BUCKETS))
         for first, rows, buckets in subword_bags(texts):
-            held = np.unique(rows.astype(np.int64) * BUCKETS + buckets)
-            label = truth[first + held // BUCKETS]
+            cells, n = np.unique(rows.astype(np.int64) << 20 | buckets, return_counts=True)
+            cuts = np.searchsorted(cells >> 20, np.arange(min(64, len(texts) - first) + 1))
+            held = (cells & BUCKETS - 1).astype(np.int32)
             for c in (0, 1):
-                holders[c] += np.bincount(held[label == c] % BUCKETS, minlength=BUCKETS)
-        n = np.bincount(truth, minlength=2)[:, None]
-        common = holders.sum(axis=0) / n.sum()
-        error = np.sqrt(common * (1 - common) * (1 / n).sum()) + 1e-9
-        apart = np.abs(holders[1] / n[1] - holders[0] / n[0]) / error
-        best = np.argsort(-apart, kind="stable")[:self.grams]
-        return best[apart[best] >= self.least]
-
-    def fit(self, texts: list[bytes], labels: list[int], rounds: int = 200, rate: float = 0.05):
+                holders[c] += np.bincount(held[truth[first + (cells >> 20)] == c], minlength=BUCKETS)
+            for a, b in zip(cuts, cuts[1:]):
+                bags.append((held[a:b], (GAIN * n[a:b] / max(1, n[a:b].sum())).astype(np.float32)))
+        return bags, holders
+
+    def fit(self, texts: list[bytes], labels: list[int], epochs: int = 12, batch: int = 256, rate: float = 0.05,
+            shrink: float = 1e-3):
         truth = np.array(labels)
-        chosen = self._chosen(texts, truth)
-        column = np.full(BUCKETS, -1, np.int64)
+        bags, holders = self._shares(texts, truth)
+        chosen = np.flatnonzero(holders.sum(axis=0) > 1)
+        trust = _trust(holders[:, chosen], np.bincount(truth, minlength=2)[:, None], self.doubt).astype(np.float32)
+        column = np.full(BUCKETS, len(chosen), np.int32)  # the last column stays zero
         column[chosen] = np.arange(len(chosen))
-        mix = np.zeros((len(texts), len(chosen)), np.float32)
-        for first, rows, buckets in subword_bags(texts):
-            at, n = column[buckets], np.bincount(rows, minlength=1)
-            cells = np.bincount(rows[at >= 0] * len(chosen) + at[at >= 0], minlength=len(n) * len(chosen))
-            mix[first:first + len(n)] = GAIN * cells.reshape(len(n), -1) / np.maximum(n, 1)[:, None]
-        weights = [np.zeros((len(chosen), self.size), np.float32),
+        trust = np.append(trust, np.float32(0))
+        bags = [(column[held], share * trust[column[held]]) for held, share in bags]
+        weights = [np.zeros((len(chosen) + 1, self.size), np.float32),
                    self.rng.normal(0, 0.5, (self.size, 2)).astype(np.float32), np.zeros(2, np.float32)]
         mean, square = [0.0 * w for w in weights], [0.0 * w for w in weights]
-        wanted = np.eye(2, dtype=np.float32)[truth]
-        for step in range(1, rounds + 1):
-            average = mix @ weights[0]
-            odds = average @ weights[1] + weights[2]
-            odds = np.exp(odds - odds.max(axis=1, keepdims=True))
-            error = (odds / odds.sum(axis=1, keepdims=True) - wanted) / len(truth)
-            slopes = mix.T @ (error @ weights[1].T), average.T @ error, error.sum(axis=0)
-            for w, m, v, slope in zip(weights, mean, square, slopes):
-                m += 0.1 * (slope - m)
-                v += 0.01 * (slope ** 2 - v)
-                w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-        self.scores[chosen] = GAIN * weights[0] @ (weights[1][:, 1] - weights[1][:, 0])
+        wanted, step = np.eye(2, dtype=np.float32)[truth], 0
+        for _ in range(epochs):
+            order = self.rng.permutation(len(texts))
+            for own in np.split(order, range(batch, len(order), batch)):
+                step += 1
+                held, share = (np.concatenate([bags[i][k] for i in own]) for k in (0, 1))
+                rows = np.repeat(np.arange(len(own)), [len(bags[i][0]) for i in own])
+                average = np.stack([np.bincount(rows, share * v[held], len(own)) for v in weights[0].T], axis=1)
+                odds = average @ weights[1] + weights[2]
+                odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+                error = (odds / odds.sum(axis=1, keepdims=True) - wanted[own]) / len(own)
+                # both columns of the error are one but for the sign, so one sum per n-gram gives its whole slope
+                pull = np.bincount(held, share * error[rows, 1], len(chosen) + 1)
+                pull[-1] = 0
+                slopes = (np.outer(pull, weights[1][:, 1] - weights[1][:, 0]), average.T @ error, error.sum(axis=0))
+                for w, m, v, slope in zip(weights, mean, square, slopes):
+                    m += 0.1 * (slope - m)
+                    v += 0.01 * (slope ** 2 - v)
+                    w -= rate * ((m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6) + shrink * w)
+        self.scores[chosen] = GAIN * trust[:-1] * (weights[0][:-1] @ (weights[1][:, 1] - weights[1][:, 0]))
         self.bias = float(weights[2][1] - weights[2][0])
         return self
 

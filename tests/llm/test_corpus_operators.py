@@ -290,4 +290,36 @@ def test_seats_and_mix(spark):
     assert first == again
     assert all(0 <= taken <= 3 * size for _, size, _, _, taken in first)
     for source in {r[2:4] for r in first}:
-        assert abs(sum(r[4] for r in first if r[2:4] == source) / source[1] - 1) < 0.03
+        assert sum(r[4] for r in first if r[2:4] == source) == round(source[1])
+
+
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": [3], "b": [12, 0, 8], "c": [130], "d": [700, 300, 1], None: [2000, 40, 40, 40]}
+    rows = [(i, " ".join(["w"] * n), source) for i, (source, n) in enumerate((s, n) for s, all_ in sizes.items() for n in all_)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = source_mix.mix_sources(docs).collect()
+    assert all(0 <= r["taken"] <= 3 * r["size"] for r in out)
+    for source, own in sizes.items():
+        taken = sum(r["taken"] for r in out if r["row"]["source"] == source)
+        aim = next(r["target"] for r in out if r["row"]["source"] == source)
+        assert abs(taken - aim) <= 1 and aim <= 3 * sum(own)
+    same = spark.createDataFrame([(None, "x y z", "a")] * 50 + [(None, "u v", "b")] * 400, "doc_id long, text string, source string")
+    for r in source_mix.mix_sources(same).groupBy("row.source", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert 0.3 * r["target"] <= r["taken"] <= r["target"] + 1
+
+
+def test_rare_insults_are_learned():
+    """200 made-up insults, each in half a percent of the toxic texts."""
+    rng = random.Random(8)
+    syllables = "ba do ke lu mi no ra si tu ve xo za pri gol ten fur".split()
+    word = lambda n: "".join(rng.choice(syllables) for _ in range(n))
+    common, insults = [word(rng.choice([1, 2, 3])) for _ in range(3000)], [word(4) for _ in range(200)]
+
+    def text(toxic):
+        return " ".join(rng.sample(common, rng.randrange(40, 200)) + [rng.choice(insults)] * 2 * toxic).encode()
+
+    labels = [i % 2 for i in range(6000)]
+    made = [text(x) for x in labels]
+    model = toxicity.SubwordClassifier().fit(made[:5000], labels[:5000])
+    odds = toxicity.log_odds(made[5000:], model.scores)[0] + model.bias
+    assert (odds[1::2] > 0).mean() > 0.9 and (odds[::2] > 0).mean() < 0.05
