@@ -65,29 +65,30 @@ class SubwordClassifier:
         self.scores = np.zeros(BUCKETS, np.float32)
         self.bias = 0.0
 
-    def _shares(self, texts: list[bytes], truth: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-        """The n-grams of each text with their scaled shares of it, and how many texts of each class have an n-gram."""
-        bags, holders = [], np.zeros((2, BUCKETS))
-        for first, rows, buckets in subword_bags(texts):
+    def _bags(self, texts: list[bytes], truth: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """The different n-grams of each text and how often it has them, and how many texts of each class have an n-gram."""
+        bags, holders = [], np.zeros((2, BUCKETS), np.int32)
+        for first, rows, buckets in subword_bags(texts, 16):
             cells, n = np.unique(rows.astype(np.int64) << 20 | buckets, return_counts=True)
-            cuts = np.searchsorted(cells >> 20, np.arange(min(64, len(texts) - first) + 1))
             held = (cells & BUCKETS - 1).astype(np.int32)
             for c in (0, 1):
                 holders[c] += np.bincount(held[truth[first + (cells >> 20)] == c], minlength=BUCKETS)
-            for a, b in zip(cuts, cuts[1:]):
-                bags.append((held[a:b], (GAIN * n[a:b] / max(1, n[a:b].sum())).astype(np.float32)))
+            cuts = np.searchsorted(cells >> 20, np.arange(min(16, len(texts) - first) + 1))
+            bags += [(held[a:b].copy(), np.minimum(n[a:b], 65535).astype(np.uint16)) for a, b in zip(cuts, cuts[1:])]
         return bags, holders
 
-    def fit(self, texts: list[bytes], labels: list[int], epochs: int = 12, batch: int = 256, rate: float = 0.05,
+    def fit(self, texts: list[bytes], labels: list[int], epochs: int = 7, batch: int = 256, rate: float = 0.07,
             shrink: float = 1e-3):
         truth = np.array(labels)
-        bags, holders = self._shares(texts, truth)
+        bags, holders = self._bags(texts, truth)
         chosen = np.flatnonzero(holders.sum(axis=0) > 1)
         trust = _trust(holders[:, chosen], np.bincount(truth, minlength=2)[:, None], self.doubt).astype(np.float32)
         column = np.full(BUCKETS, len(chosen), np.int32)  # the last column stays zero
         column[chosen] = np.arange(len(chosen))
         trust = np.append(trust, np.float32(0))
-        bags = [(column[held], share * trust[column[held]]) for held, share in bags]
+        gain = np.array([GAIN / max(1, n.sum(dtype=np.int64)) for _, n in bags], np.float32)
+        for held, _ in bags:
+            held[:] = column[held]
         weights = [np.zeros((len(chosen) + 1, self.size), np.float32),
                    self.rng.normal(0, 0.5, (self.size, 2)).astype(np.float32), np.zeros(2, np.float32)]
         mean, square = [0.0 * w for w in weights], [0.0 * w for w in weights]
@@ -97,7 +98,8 @@ class SubwordClassifier:
             for own in np.split(order, range(batch, len(order), batch)):
                 step += 1
                 held, share = (np.concatenate([bags[i][k] for i in own]) for k in (0, 1))
-                rows = np.repeat(np.arange(len(own)), [len(bags[i][0]) for i in own])
+                rows = np.repeat(np.arange(len(own), dtype=np.int32), [len(bags[i][0]) for i in own])
+                share = share * trust[held] * gain[own][rows]
                 average = np.stack([np.bincount(rows, share * v[held], len(own)) for v in weights[0].T], axis=1)
                 odds = average @ weights[1] + weights[2]
                 odds = np.exp(odds - odds.max(axis=1, keepdims=True))
@@ -105,7 +107,7 @@ class SubwordClassifier:
                 # both columns of the error are one but for the sign, so one sum per n-gram gives its whole slope
                 pull = np.bincount(held, share * error[rows, 1], len(chosen) + 1)
                 pull[-1] = 0
-                slopes = (np.outer(pull, weights[1][:, 1] - weights[1][:, 0]), average.T @ error, error.sum(axis=0))
+                slopes = (np.outer(pull.astype(np.float32), weights[1][:, 1] - weights[1][:, 0]), average.T @ error, error.sum(axis=0))
                 for w, m, v, slope in zip(weights, mean, square, slopes):
                     m += 0.1 * (slope - m)
                     v += 0.01 * (slope ** 2 - v)
