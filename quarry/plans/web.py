@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import web
+from quarry.operators import portal, web
+from quarry.plans.orders import log_counts
+from quarry.session import output_root
+from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
 
@@ -62,3 +65,32 @@ def page_urls(first: Column, size: int) -> Column:
     return F.when(until >= first, F.transform(
         F.sequence(first, F.greatest(until, first)),
         lambda n: F.concat("url_before", n.cast("string"), "url_after"))).otherwise(F.array().cast("array<string>"))
+
+
+def auction_event_records(spark: SparkSession, base: str, out_dir: str | None = None, loaded_at: str | None = None) -> DataFrame:
+    """Events on auction home pages; raw and clean rows are written with one load time, and their number is reported."""
+    root = f"{out_dir or output_root(spark)}/auctions"
+    loaded_at = loaded_at or spark.range(1).select(F.localtimestamp().cast("string")).first()[0]
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    raw = portal.raw_records(read_table(spark, base, "portal_pages"), "auction").withColumn("loaded_at", stamp)
+    write_table(raw, f"{root}/raw_events", mode="append")
+    stored = spark.read.schema(raw.schema).parquet(f"{root}/raw_events").where(F.col("loaded_at") == stamp)
+    clean = portal.clean_events(stored)
+    write_table(clean.withColumn("loaded_at", stamp), f"{root}/clean_events", mode="append")
+    log_counts(spark, "auction_event_records", loaded_at=loaded_at, rows=stored.count())
+    return clean
+
+
+def property_listing_cards(spark: SparkSession, base: str) -> DataFrame:
+    """One row per unit of a development or single card on listing pages."""
+    return portal.records(read_table(spark, base, "portal_pages"), "listing")
+
+
+def shop_item_records(spark: SparkSession, base: str) -> DataFrame:
+    """Items on shop result pages with original and current price, link and photo."""
+    return portal.records(read_table(spark, base, "portal_pages"), "shop")
+
+
+def chord_catalog_records(spark: SparkSession, base: str) -> DataFrame:
+    """Chords on reference pages with their names, sounds and frets."""
+    return portal.records(read_table(spark, base, "portal_pages"), "chord")

@@ -19,6 +19,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 S, L, I, D = StringType(), LongType(), IntegerType(), DoubleType()
 
+#: What a case may claim; each has an amount, two dates and an index in ``case_params``.
+CLAIM_HEADS = ["dano_moral", "honorario_sucumbencial", "outras_multas", "multa_475", "multa_ma_fe", "outros", "empr_n_devol"]
+
 SCHEMAS: dict[str, StructType] = {
     "order_facts": _schema(("order_id", L), ("order_date", S), ("user_id", L),
                            ("product_id", L), ("revenue", S)),
@@ -55,6 +58,12 @@ SCHEMAS: dict[str, StructType] = {
     "embeddings": _schema(("vec_id", L), ("embedding", ArrayType(FloatType())),
                           ("label", I)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
+    "portal_pages": _schema(("page_id", L), ("kind", S), ("url", S), ("html", S)),
+    "receipt_cells": _schema(("doc_id", L), ("page", I), ("row_no", I), ("col_no", I), ("text", S)),
+    "case_params": _schema(("doc_id", L), ("n_processo", S), ("autor", S), ("data_distribuicao", DateType()),
+                           ("in_ded_texto", S), ("data_inicio_ded", DateType()),
+                           *[(f"{head}{end}", kind) for head in CLAIM_HEADS for end, kind in
+                             (("", D), ("_data_cor", DateType()), ("_data_jur", DateType()), ("_indice", S))]),
 }
 
 
