@@ -76,3 +76,22 @@ def growth_fit(events: DataFrame, group: str, date: str, item: str, min_dates: i
     schema = (f"{group} string, a double, b double, last_date date, last_actual long, "
               "last_fitted double, gap double")
     return series.groupBy(group).applyInPandas(solve, schema)
+
+
+def cumulative_lead(lines: DataFrame, category: str, date: str, order: str, threshold: int = 1000) -> DataFrame:
+    """Dates on which a category's running number of orders leads another's by more than ``threshold``.
+
+    An order counts once per category, on its earliest date there.  Orders are
+    reduced to one row per category and date before any window or pair.
+    """
+    daily = lines.groupBy(F.col(category).alias("category"), order).agg(F.min(date).alias("order_date")) \
+        .groupBy("category", "order_date").agg(F.count("*").alias("new"))
+    categories = daily.agg(F.collect_set("category")).scalar()
+    grid = daily.select("order_date").distinct().select("order_date", F.explode(categories).alias("category"))
+    running = F.sum(F.coalesce("new", F.lit(0))).over(Window.partitionBy("category").orderBy("order_date"))
+    totals = grid.join(daily, ["order_date", "category"], "left").select("order_date", "category", running.alias("orders")) \
+        .groupBy("order_date").agg(F.collect_list(F.struct("category", "orders")).alias("all"))
+    return totals.select("order_date", "all", F.explode("all").alias("a")).select("order_date", "a", F.explode("all").alias("b")) \
+        .select("order_date", F.col("a.category").alias("category_a"), F.col("b.category").alias("category_b"),
+                F.col("a.orders").alias("orders_a"), F.col("b.orders").alias("orders_b"), (F.col("a.orders") - F.col("b.orders")).alias("lead")) \
+        .where((F.col("lead") > threshold) & (F.col("category_a") != F.col("category_b")))

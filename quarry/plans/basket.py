@@ -15,7 +15,7 @@ from quarry.functions.parsing import norm_category, strip_ws
 from quarry.functions.statmath import student_t_two_sided_p
 from quarry.operators import basket as ops
 from quarry.operators.graph import connected_components, louvain_communities
-from quarry.operators.growth import growth_fit
+from quarry.operators.growth import cumulative_lead, growth_fit
 from quarry.plans.orders import read_clean_lines
 from quarry.session import output_root
 from quarry.sources.sinks import write_and_reload, write_table
@@ -217,6 +217,11 @@ def order_growth_fit(spark: SparkSession, base: str) -> DataFrame:
         "store_category", "category")
 
 
+def cumulative_order_lead(spark: SparkSession, base: str, threshold: int = 1000) -> DataFrame:
+    """Dates on which one store category is more than ``threshold`` orders ahead of another."""
+    return cumulative_lead(lines_with_store(spark, base).where("store_category <> ''"), "store_category", "order_date", "order_id", threshold)
+
+
 def product_dimension(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Products with their class, Louvain community (named by its leading category and
     size rank), connected component, mean sales per selling day and 2024 sales.
