@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quarry.functions.parsing import parse_brl
+from quarry.functions.parsing import EDGE_SPACE, parse_brl
 from quarry.operators.page_tree import Element, page_tree
 
 
@@ -87,6 +87,31 @@ KINDS: dict[str, tuple[Callable[[Element, str | None], Iterator[tuple]], str]] =
 }
 
 
+def count_records(page: Element, kind: str) -> int:
+    """How many record elements a page has; units of one card are one."""
+    elements = {"auction": "li.event", "listing": "li.result", "shop": "li.item"}
+    return sum(1 for _ in page.all(elements[kind])) if kind in elements else len([*chord_rows(page, None)])
+
+
+def page_contents(pages: DataFrame) -> DataFrame:
+    """(page_id, kind, records, status) of every page: ok, empty, missing (no html) or unknown (no such kind)."""
+    def held(kind, html):
+        if kind not in KINDS:
+            return 0, "unknown"
+        if not (html or "").strip(EDGE_SPACE):
+            return 0, "missing"
+        records = count_records(page_tree(html), kind)
+        return records, "ok" if records else "empty"
+
+    def run(batches):
+        for batch in batches:
+            found = [held(*x) for x in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.string())], names=["page_id", "kind", "records", "status"])
+
+    return pages.select("page_id", "kind", "html").mapInArrow(run, "page_id long, kind string, records long, status string")
+
+
 def raw_records(pages: DataFrame, kind: str) -> DataFrame:
     """The texts of all records on pages of this kind, as they stand; null pages give no rows."""
     read, columns = KINDS[kind]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import auctions as lots
 from quarry.operators import listings as cards
+from quarry.operators import portal
 from quarry.operators import vehicles as prices
 from quarry.plans.orders import FACT_COLUMNS, accepted_lines, log_counts, parse_order_lines, rejected_lines
 from quarry.functions.parsing import strip_ws
@@ -44,6 +45,21 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_batches(spark: SparkSession, path: str, below: int | None = None) -> list[int]:
+    """Numbers of the batches that ``write_batch`` has finished at ``path``, in order; only those under ``below``."""
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS"))
+    numbers = sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files or [])
+    return [n for n in numbers if below is None or n < below]
+
+
+def write_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch as a folder of its own, unless an earlier run has finished it."""
+    if batch_id not in finished_batches(spark, path):
+        df.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+
+
 # --- order lines -------------------------------------------------------------------
 
 def ingest_order_files(spark: SparkSession, landing: str, fact_path: str, quarantine_path: str,
@@ -99,31 +115,68 @@ def read_latest_log(spark: SparkSession, path: str, keys: list[str]) -> DataFram
             .select(*keys, "r.*"))
 
 
-def ingest_listing_files(spark: SparkSession, landing: str, raw_path: str, cards_log: str,
+def ingest_listing_files(spark: SparkSession, landing: str, raw_path: str, clean_path: str,
                          checkpoint: str, files_per_batch: int = 1) -> None:
-    """Append raw crawl rows (stamped with the load time) and keep the latest card per unit.
+    """Append each crawl's rows, stamped with their load time, and upsert the clean table by unit.
 
-    The latest card per unit is a streaming aggregation whose state lives in
-    the checkpoint; each batch emits only the units it changed.
+    A batch merges its rows with the latest card of every unit and writes both
+    the cards and the clean table as a new version, numbered by batch; readers
+    take the newest finished one.  So a batch that is processed again finds its
+    work done, and a stop leaves the last version readable.
     """
-    raw = read_stream(spark, landing, "listing_snapshots", files_per_batch)
-    stamped = raw.withColumn("loaded_at", F.localtimestamp())
-    files_until_caught_up(stamped, f"{checkpoint}/raw", "listing_raw", raw_path)
-    order = F.struct(-F.unix_micros(F.col("datetime_update").cast("timestamp")),
-                     F.col("price").isNull(), F.col("price"), F.col("project_id"), F.col("page"))
-    latest = (read_stream(spark, landing, "listing_snapshots", files_per_batch)
-              .withColumn("unit", strip_ws("link"))
-              .groupBy("unit").agg(F.min_by(F.struct(*raw.columns), order).alias("s"))
-              .select("unit", "s.*"))
-    query = (latest.writeStream.queryName("listing_cards").outputMode("update")
-             .foreachBatch(_append_log(cards_log)).option("checkpointLocation", f"{checkpoint}/cards")
-             .trigger(availableNow=True).start())
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.persist()
+        write_batch(spark, rows.withColumn("loaded_at", F.localtimestamp()), raw_path, batch_id)
+        before = finished_batches(spark, f"{clean_path}/cards", batch_id)
+        if before:
+            rows = rows.unionByName(spark.read.schema(df.schema).parquet(f"{clean_path}/cards/batch_id={before[-1]}"))
+        write_batch(spark, cards.latest_cards(rows).drop("unit"), f"{clean_path}/cards", batch_id)
+        latest = spark.read.schema(df.schema).parquet(f"{clean_path}/cards/batch_id={batch_id}")
+        write_batch(spark, cards.clean_listings(latest), f"{clean_path}/clean", batch_id)
+        log_counts(spark, "listing_ingest", batch=batch_id, rows_loaded=df.count())
+        df.unpersist()
+
+    stream = read_stream(spark, landing, "listing_snapshots", files_per_batch)
+    query = (stream.writeStream.queryName("listing_ingest").foreachBatch(batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_clean_listings(spark: SparkSession, cards_log: str) -> DataFrame:
-    latest = read_latest_log(spark, cards_log, ["unit"]).drop("unit")
-    return cards.clean_listings(latest)
+def read_clean_listings(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The newest finished version of the clean table."""
+    return spark.read.parquet(f"{clean_path}/clean/batch_id={finished_batches(spark, f'{clean_path}/clean')[-1]}")
+
+
+# --- portal pages -------------------------------------------------------------------
+
+def ingest_portal_pages(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Turn stored pages into one record table per kind of page, each page once.
+
+    ``pages`` tells what each page held, ``set_aside`` has missing and unknown
+    pages with the reason, and ``records/<kind>`` the records.  A batch writes
+    ``pages`` last: whatever a stop leaves out is written when it runs again.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        new = df.dropDuplicates(["page_id"])
+        for earlier in finished_batches(spark, f"{root}/pages", batch_id)[:1]:
+            seen = spark.read.parquet(f"{root}/pages").where(F.col("batch_id") < batch_id)
+            new = new.join(seen, "page_id", "left_anti")
+        new = new.persist()
+        held = portal.page_contents(new).persist()
+        for kind in portal.KINDS:
+            write_batch(spark, portal.records(new, kind), f"{root}/records/{kind}", batch_id)
+        aside = held.where(F.col("status").isin("missing", "unknown")).select("page_id", F.col("status").alias("reason"))
+        write_batch(spark, new.join(aside, "page_id"), f"{root}/set_aside", batch_id)
+        write_batch(spark, held, f"{root}/pages", batch_id)
+        pages, records = held.agg(F.count("*"), F.coalesce(F.sum("records"), F.lit(0))).first()
+        log_counts(spark, "portal_ingest", batch=batch_id, pages=pages, records=records)
+        held.unpersist()
+        new.unpersist()
+
+    stream = read_stream(spark, landing, "portal_pages", files_per_batch)
+    query = (stream.writeStream.queryName("portal_ingest").foreachBatch(batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def ingest_price_files(spark: SparkSession, landing: str, prices_log: str, rejected_path: str,
@@ -148,24 +201,34 @@ def read_price_history(spark: SparkSession, prices_log: str) -> DataFrame:
 # --- lot snapshots ----------------------------------------------------------------
 
 def dedup_lot_files(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                    base_url: str, files_per_batch: int = 1) -> None:
+                    base_url: str, files_per_batch: int = 1, delay: str = "2 days") -> None:
     """Accumulate distinct lot snapshots, however late they arrive.
 
-    Each batch is freed of its own repeats and anti-joined with the sink, so
-    the stream keeps no state and no watermark discards a late snapshot.
+    Each batch is freed of its own repeats and anti-joined with the sink.
+    Repeats have equal times, so the sink is partitioned by month and a
+    batch reads only its own months.  The watermark on ``updated_at`` reports how far
+    the stream has come; no row is dropped for being behind it, as the sink,
+    not the stream's state, knows what has been seen.
     """
     parsed = lots.parse_lots(read_stream(spark, landing, "auction_lots", files_per_batch), base_url)
-    snaps = parsed.select(*lots.SNAPSHOT)
+    snaps = parsed.select(*lots.SNAPSHOT).withColumn("event_time", F.col("updated_at").cast("timestamp")) \
+        .withWatermark("event_time", delay)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.dropDuplicates(lots.SNAPSHOT)
+        new = df.select(*lots.SNAPSHOT, F.trunc("updated_at", "MM").alias("month")).dropDuplicates().persist()
+        wanted = new
         if _path_exists(spark, sink):
-            old = spark.read.parquet(sink)
-            cond = [new[c].eqNullSafe(old[c]) for c in lots.SNAPSHOT]
-            new = new.join(old, cond, "left_anti")
-        new.write.mode("append").parquet(sink)
+            months = [r[0] for r in new.select("month").distinct().collect()]
+            old = spark.read.parquet(sink).where(F.col("month").isin([m for m in months if m]) | (F.col("month").isNull() & F.lit(None in months)))
+            wanted = new.join(old, [new[c].eqNullSafe(old[c]) for c in lots.SNAPSHOT], "left_anti")
+        wanted.repartition("month").write.mode("append").partitionBy("month").parquet(sink)
+        log_counts(spark, "lot_dedup", batch=batch_id, distinct_rows=new.count())
+        new.unpersist()
 
     query = (snaps.writeStream.queryName("lot_dedup").foreachBatch(batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
+
+def read_lot_snapshots(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).select(*lots.SNAPSHOT)
