@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 from quarry.functions.parsing import round_half_up
 from quarry.operators import calendar as cal
 from quarry.operators import series as ts
+from quarry.operators.sarima import sarima_forecast
 from quarry.sources.tables import read_table
 
 K, D, V = "department_id", "order_date", "gross_sales"
@@ -224,3 +225,18 @@ def stationarity_test(spark: SparkSession, base: str) -> DataFrame:
     from quarry.operators.stationarity import adf_test
 
     return adf_test(series(spark, base).select(K, D, V), [K], D, V)
+
+
+def residual_sarima_forecast(spark: SparkSession, base: str, train_end: str = "2022-12-31", steps: int = 365,
+                             season: int = 30) -> DataFrame:
+    """The stand-in forecast of the ``steps`` days after ``train_end``, corrected by a seasonal ARIMA forecast of its residuals.
+
+    Only residuals up to ``train_end`` are used.  ``actual`` is null for days without sales data.
+    """
+    known = forecast_residuals(spark, base).where(F.col(D) <= F.lit(train_end).cast("date"))
+    correction = sarima_forecast(known.select(K, D, "residual"), [K], D, "residual", steps, season)
+    sales = series(spark, base).select(K, D, F.col(V).alias("actual"))
+    past = sales.select(K, F.date_add(D, 364).alias(D), F.col("actual").alias("base_forecast"))
+    return correction.join(past, [K, D], "left").join(sales, [K, D], "left").select(
+        K, D, "actual", "base_forecast", F.col("residual").alias("residual_forecast"),
+        (F.coalesce("base_forecast", F.lit(0.0)) + F.col("residual")).alias("forecast"))
