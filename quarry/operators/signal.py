@@ -1,7 +1,9 @@
-"""Array operators on decoded clips (mono float samples), as native expressions."""
+"""Array operators on decoded clips (mono float samples), mostly as native expressions."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -83,9 +85,30 @@ def resample(samples: Column, rate: Column, target: int) -> Column:
     return F.when(n_in > 0, F.transform(F.sequence(F.lit(0), n_out - 1), at))
 
 
+def low_pass(clips: DataFrame, target_rate: int, taps: int = 63) -> DataFrame:
+    """Clips without the tones that ``target_rate`` can't hold, which would else come back as low ones.
+
+    Clips that need no filter, or are shorter than its ``taps``, stay as they are.
+    """
+    def run(batches):
+        for batch in batches:
+            out = []
+            for rate, samples in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if samples and rate > target_rate and len(samples) >= taps:
+                    cutoff = 0.9 * target_rate / rate
+                    kernel = np.sinc(cutoff * (np.arange(taps) - taps // 2)) * np.hamming(taps)
+                    samples = np.convolve(np.nan_to_num(np.array(samples, float)), kernel / kernel.sum(), "same").astype(np.float32)
+                out.append(samples)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.float32()))],
+                                             names=["clip_id", "sample_rate", "samples"])
+
+    return clips.select("clip_id", F.col("sample_rate").cast("int"), F.col("samples").cast("array<float>")).mapInArrow(
+        run, "clip_id long, sample_rate int, samples array<float>")
+
+
 def prepare_clips(clips: DataFrame, target_rate: int = 16000) -> DataFrame:
     """Clips resampled to ``target_rate`` (the stored clips are already mono)."""
-    resampled = clips.select(
+    resampled = low_pass(clips, target_rate).select(
         "clip_id", F.when(F.col("sample_rate") == target_rate, F.col("samples"))
         .otherwise(resample(F.col("samples"), F.col("sample_rate"), target_rate)).alias("_out"))
     # The new rate is attached in a later projection: naming it in the same

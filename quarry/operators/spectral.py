@@ -9,6 +9,7 @@ formulas (HTK mel scale, equal-tempered pitch classes).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ def _mel_to_hz(m):
     return 700.0 * (10.0 ** (np.asarray(m, dtype=float) / 2595.0) - 1.0)
 
 
+@lru_cache(8)
 def mel_filters(rate: int, n_fft: int, n_mels: int) -> np.ndarray:
     """Triangular filters (n_mels × n_fft//2+1) evenly spaced on the mel scale."""
     freqs = np.linspace(0, rate / 2, n_fft // 2 + 1)
@@ -57,6 +59,25 @@ def dct_ii(x: np.ndarray, n: int) -> np.ndarray:
     return (basis * scale) @ x
 
 
+def spectral_contrast(power: np.ndarray, freqs: np.ndarray, lowest: float = 200.0, bands: int = 6, share: float = 0.02) -> np.ndarray:
+    """Per octave band from ``lowest`` Hz on, and for all below: decibels between its loudest and quietest bins."""
+    edges = [0.0, *(lowest * 2.0 ** np.arange(bands)), np.inf]
+    out = np.zeros((bands + 1, power.shape[1]))
+    for row, low, high in zip(out, edges, edges[1:]):
+        band = np.sort(power[(freqs >= low) & (freqs < high)], axis=0)
+        if len(band):
+            n = max(1, round(share * len(band)))
+            row[:] = 10 * np.log10(np.maximum(band[-n:].mean(axis=0), 1e-10) / np.maximum(band[:n].mean(axis=0), 1e-10))
+    return out
+
+
+def tonnetz(chroma: np.ndarray) -> np.ndarray:
+    """Tonal centre of each frame on the circles of fifths, minor thirds and major thirds (sine and cosine each)."""
+    turns = np.array([7 / 6, 7 / 6, 3 / 2, 3 / 2, 2 / 3, 2 / 3])[:, None] * np.pi * np.arange(12)
+    circle = np.where(np.arange(6)[:, None] % 2 == 0, np.sin(turns), np.cos(turns)) * np.array([1, 1, 1, 1, 0.5, 0.5])[:, None]
+    return circle @ (chroma / np.maximum(chroma.sum(axis=0, keepdims=True), 1e-10))
+
+
 def clip_features(x: np.ndarray, rate: int, n_fft: int = 2048, hop: int = 512,
                   n_mels: int = 64, n_mfcc: int = 20) -> dict:
     power = stft_power(x.astype(float), n_fft, hop)
@@ -72,15 +93,17 @@ def clip_features(x: np.ndarray, rate: int, n_fft: int = 2048, hop: int = 512,
     chroma = chroma / np.maximum(chroma.max(axis=0, keepdims=True), 1e-10)
     centroid = (freqs[:, None] * power).sum(axis=0) / np.maximum(power.sum(axis=0), 1e-10)
     return {"mel_db": log_mel.astype(np.float32).tolist(), "mfcc": mfcc.astype(np.float32).tolist(),
-            "chroma": chroma.astype(np.float32).tolist(), "centroid": centroid.astype(np.float32).tolist()}
+            "chroma": chroma.astype(np.float32).tolist(), "centroid": centroid.astype(np.float32).tolist(),
+            "contrast": spectral_contrast(power, freqs).astype(np.float32).tolist(),
+            "tonnetz": tonnetz(chroma).astype(np.float32).tolist()}
 
 
 SCHEMA = ("clip_id long, mel_db array<array<float>>, mfcc array<array<float>>, "
-          "chroma array<array<float>>, centroid array<float>")
+          "chroma array<array<float>>, centroid array<float>, contrast array<array<float>>, tonnetz array<array<float>>")
 
 
 def spectral_features(clips: DataFrame, ids: tuple[str, ...] = ("clip_id",)) -> DataFrame:
-    """Mel spectrogram (dB), MFCC, chroma (C..B) and spectral centroid per clip (bins × frames)."""
+    """Mel spectrogram (dB), MFCC, chroma (C..B), centroid, contrast and tonnetz per clip (bins × frames)."""
     ids = list(ids)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +113,7 @@ def spectral_features(clips: DataFrame, ids: tuple[str, ...] = ("clip_id",)) ->
                 samples = rec["samples"]
                 x = np.asarray(samples if samples is not None else [], dtype=float)
                 rows.append({**{k: rec[k] for k in ids}, **clip_features(x, int(rec["sample_rate"]))})
-            yield pd.DataFrame(rows, columns=ids + ["mel_db", "mfcc", "chroma", "centroid"])
+            yield pd.DataFrame(rows, columns=ids + ["mel_db", "mfcc", "chroma", "centroid", "contrast", "tonnetz"])
 
     id_schema = ", ".join(f"{k} {clips.schema[k].dataType.simpleString()}" for k in ids)
     schema = id_schema + SCHEMA[len("clip_id long"):]

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import augment
 from quarry.operators import datasets as ops
 from quarry.operators import signal
+from quarry.operators.ranking import rank_within, seeded_hash
 from quarry.session import output_root
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
@@ -115,3 +117,29 @@ def crop_dominant(spark: SparkSession, base: str, pct: float = 76.0) -> DataFram
     from quarry.operators.spectral import crop_dominant as crop, spectral_features as features
 
     return crop(features(clips(spark, base)), "mel_db", pct)
+
+
+def augment_clips(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
+    """One seeded variant of every clip."""
+    return augment.augment_clips(clips(spark, base), seed)
+
+
+def augmented_training_set(spark: SparkSession, base: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Clips with consistent labels, split without leaks, and new variants for the training set's small classes.
+
+    The set is written by split; clips per chord before and after are written beside it.
+    """
+    kept = clips(spark, base).join(ops.consistent_labels(clips(spark, base)).select("clip_id"), "clip_id", "left_semi")
+    members = kept.join(ops.group_split(kept, seed).select("clip_id", "split"), "clip_id")
+    training = members.where("split = 'train'").select("clip_id", "chord")
+    ranked = rank_within(training, ["chord"], [seeded_hash(["clip_id"], seed), F.col("clip_id")], "place")
+    chosen = ranked.join(ops.augmentation_plan(training), "chord").where("place <= new_variants").select("clip_id", "chord")
+    made = augment.augment_clips(kept.join(chosen, "clip_id", "left_semi"), seed).join(chosen, "clip_id")
+    columns = ["clip_id", "variant", "chord", "split", "transformation", "sample_rate", "samples"]
+    both = members.withColumns({"variant": F.lit(False), "transformation": F.lit(None).cast("string")}).select(*columns).unionByName(
+        made.withColumns({"variant": F.lit(True), "split": F.lit("train")}).select(*columns))
+    root = f"{out_dir or output_root(spark)}/clips"
+    write_table(both, f"{root}/training_set", partition_by=["split"])
+    written = spark.read.schema(both.schema).parquet(f"{root}/training_set").select(*columns)
+    write_table(written.groupBy("chord").agg(F.count_if(~F.col("variant")).alias("before"), F.count("*").alias("after")), f"{root}/class_sizes")
+    return written
