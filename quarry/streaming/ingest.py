@@ -24,7 +24,6 @@ from quarry.operators import listings as cards
 from quarry.operators import portal
 from quarry.operators import vehicles as prices
 from quarry.plans.orders import FACT_COLUMNS, accepted_lines, log_counts, parse_order_lines, rejected_lines
-from quarry.functions.parsing import strip_ws
 from quarry.sources.tables import read_stream
 
 
