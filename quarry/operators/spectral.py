@@ -145,33 +145,31 @@ def mask_features(matrix: Column, key: Column, seed: int, max_bins: int = 15,
     t = F.least(F.pmod(F.floor(h / 10007), F.lit(max_frames + 1)).cast("int"),
                 cols)
     t0 = F.pmod(F.floor(h / 1000003), F.greatest(cols - t + 1, F.lit(1))).cast("int")
-    return F.transform(matrix, lambda row, i: F.transform(row, lambda v, j: F.when(
-        ((i >= f0) & (i < f0 + f)) | ((j >= t0) & (j < t0 + t)), F.col("_fill")).otherwise(v)))
+    masks = F.array(F.struct(f0.alias("f0"), (f0 + f).alias("f1"), t0.alias("t0"), (t0 + t).alias("t1")))
+    # The lambda binds the bounds, so they are worked out once a matrix and not once a cell.
+    return F.get(F.transform(masks, lambda m: F.transform(matrix, lambda row, i: F.transform(row, lambda v, j: F.when(
+        ((i >= m["f0"]) & (i < m["f1"])) | ((j >= m["t0"]) & (j < m["t1"])), F.col("_fill")).otherwise(v)))), 0)
 
 
 def largest_region_box(mask: np.ndarray) -> tuple[int, int, int, int] | None:
     """Bounding box (r0, r1, c0, c1), exclusive ends, of the largest 4-connected True region."""
-    seen = np.zeros_like(mask, dtype=bool)
-    best, best_box = 0, None
-    rows, cols = mask.shape
-    for r in range(rows):
-        for c in range(cols):
-            if not mask[r, c] or seen[r, c]:
-                continue
-            stack, size = [(r, c)], 0
-            seen[r, c] = True
-            r0, r1, c0, c1 = r, r, c, c
-            while stack:
-                y, x = stack.pop()
-                size += 1
-                r0, r1, c0, c1 = min(r0, y), max(r1, y), min(c0, x), max(c1, x)
-                for ny, nx in ((y - 1, x), (y + 1, x), (y, x - 1), (y, x + 1)):
-                    if 0 <= ny < rows and 0 <= nx < cols and mask[ny, nx] and not seen[ny, nx]:
-                        seen[ny, nx] = True
-                        stack.append((ny, nx))
-            if size > best:
-                best, best_box = size, (r0, r1 + 1, c0, c1 + 1)
-    return best_box
+    if not mask.any():
+        return None
+    cell = np.arange(mask.size).reshape(mask.shape)
+    pairs = [(cell[:-1][both], cell[1:][both]) for both in [mask[:-1] & mask[1:]]]
+    pairs += [(cell[:, :-1][both], cell[:, 1:][both]) for both in [mask[:, :-1] & mask[:, 1:]]]
+    one, other = (np.concatenate(side) for side in zip(*pairs))
+    region = cell.ravel().copy()  # becomes the first cell of each region
+    while (region[one] != region[other]).any():
+        lowest = np.minimum(region[one], region[other])
+        np.minimum.at(region, region[one], lowest)
+        np.minimum.at(region, region[other], lowest)
+        region = region[region]
+    while (region != region[region]).any():
+        region = region[region]
+    largest = np.bincount(region[mask.ravel()]).argmax()
+    rows, cols = np.nonzero((region == largest).reshape(mask.shape) & mask)
+    return int(rows.min()), int(rows.max()) + 1, int(cols.min()), int(cols.max()) + 1
 
 
 def crop_dominant(features: DataFrame, col: str = "mel_db", pct: float = 76.0) -> DataFrame:

@@ -6,6 +6,8 @@ through ``applyInPandas`` for the regressions.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,19 @@ from pyspark.sql import DataFrame
 CRITICAL = {"1%": (-3.43035, -6.5393, -16.786), "5%": (-2.86154, -2.8903, -4.234),
             "10%": (-2.56677, -1.5384, -2.809)}
 
+# MacKinnon (1994) approximation of the p-value, constant only: the normal distribution at a
+# polynomial of the statistic, one below SPLIT and one above; past the ends it is 0 or 1.
+P_BELOW = (2.1659, 1.4412, 0.038269)
+P_ABOVE = (1.7339, 0.93202, -0.12745, -0.010368)
+SPLIT, P_ZERO, P_ONE = -1.61, -18.83, 2.74
+
+
+def p_value(stat: float) -> float:
+    if stat < P_ZERO or stat > P_ONE:
+        return float(stat > P_ONE)
+    z = sum(c * stat ** i for i, c in enumerate(P_BELOW if stat <= SPLIT else P_ABOVE))
+    return math.erfc(-z / math.sqrt(2)) / 2
+
 
 def _ols(y: np.ndarray, x: np.ndarray):
     beta, *_ = np.linalg.lstsq(x, y, rcond=None)
@@ -54,9 +69,10 @@ def adf(y: np.ndarray, max_lag: int | None = None) -> tuple[float, int, int]:
 
 
 def adf_test(series: DataFrame, keys: list[str], date: str, value: str) -> DataFrame:
+    """Statistic, p-value and verdict per series: stationary below 0.05, unknown for short or constant series."""
     key_schema = ", ".join(f"{k} {series.schema[k].dataType.simpleString()}" for k in keys)
     schema = (key_schema + ", adf_stat double, used_lag int, n_obs int, crit_1pct double, "
-              "crit_5pct double, crit_10pct double, p_range string, stationary boolean")
+              "crit_5pct double, crit_10pct double, p_value double, stationary boolean")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(date)
@@ -67,19 +83,10 @@ def adf_test(series: DataFrame, keys: list[str], date: str, value: str) -> DataF
         else:
             stat, lag, nobs = adf(y)
         crit = {lvl: a + b / nobs + c / nobs ** 2 for lvl, (a, b, c) in CRITICAL.items()}
-        if np.isnan(stat):
-            p_range = None
-        elif stat < crit["1%"]:
-            p_range = "<0.01"
-        elif stat < crit["5%"]:
-            p_range = "<0.05"
-        elif stat < crit["10%"]:
-            p_range = "<0.10"
-        else:
-            p_range = ">=0.10"
+        p = None if np.isnan(stat) else p_value(stat)
         out.update(adf_stat=[stat], used_lag=[lag], n_obs=[nobs], crit_1pct=[crit["1%"]],
-                   crit_5pct=[crit["5%"]], crit_10pct=[crit["10%"]], p_range=[p_range],
-                   stationary=[bool(stat < crit["5%"]) if not np.isnan(stat) else None])
+                   crit_5pct=[crit["5%"]], crit_10pct=[crit["10%"]], p_value=[p],
+                   stationary=[None if p is None else p < 0.05])
         return pd.DataFrame(out)
 
     return series.select(*keys, date, value).groupBy(*keys).applyInPandas(run, schema)

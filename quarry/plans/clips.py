@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import augment
+from quarry.operators import augment, beats, images
 from quarry.operators import datasets as ops
 from quarry.operators import signal
 from quarry.operators.ranking import rank_within, seeded_hash
@@ -124,6 +124,18 @@ def augment_clips(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame
     return augment.augment_clips(clips(spark, base), seed)
 
 
+def beat_edit(spark: SparkSession, base: str, top_db: float = 30.0) -> DataFrame:
+    """Every clip without its silent edges, cut at its beats: the last one shortened, forwards and in reverse order."""
+    return beats.edit_beats(signal.trim_silence(clips(spark, base), top_db))
+
+
+def feature_images(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
+    """Each clip's mel spectrogram as a plain 224 × 224 image and as a seeded variant."""
+    from quarry.operators.spectral import spectral_features as features
+
+    return images.feature_images(features(clips(spark, base)), "mel_db", seed=seed)
+
+
 def augmented_training_set(spark: SparkSession, base: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Clips with consistent labels, split without leaks, and new variants for the training set's small classes.
 

@@ -60,3 +60,11 @@ def test_acf_matches_numpy(spark, sf001, dense):
     acf = sales.autocorrelation(spark, sf001).toPandas().sort_values("lag")
     want = [float(np.sum(d[k:] * d[:len(d) - k]) / np.sum(d * d)) for k in range(41)]
     assert np.allclose(acf["acf"].to_numpy(), want)
+
+
+def test_dickey_fuller_p_values():
+    from quarry.operators.stationarity import p_value
+
+    for stat, p in ((-3.43, 0.01), (-2.86, 0.05), (-2.57, 0.10), (-0.44, 0.90), (0.60, 0.9875)):  # published quantiles
+        assert abs(p_value(stat) - p) < 0.004
+    assert p_value(-50) == 0 and p_value(5) == 1
