@@ -223,7 +223,7 @@ def cumulative_order_lead(spark: SparkSession, base: str, threshold: int = 1000)
 
 
 def product_dimension(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Products with their class, Louvain community (named by its leading category and
+    """Classified products with their class, Louvain community (named by its leading category and
     size rank), connected component, mean sales per selling day and 2024 sales.
 
     The affinity edges are computed once and written below the checkpoint folder;
@@ -249,7 +249,7 @@ def product_dimension(spark: SparkSession, base: str, out_dir: str | None = None
     sales = lines.groupBy("product_id").agg(
         (F.sum("revenue") / F.count_distinct("order_date")).cast(DoubleType()).alias("sales_per_day"),
         F.sum(F.when(F.year("order_date") == 2024, F.col("revenue"))).cast(DoubleType()).alias("sales_2024"))
-    dim = (products.join(classes.drop("category_item"), "product_id", "left")
+    dim = (products.join(classes.drop("category_item").where("frequency_items is not null"), "product_id")
            .join(comm.select(F.col("node").alias("product_id"), "community"), "product_id", "left")
            .join(named, "community", "left")
            .join(comps.select(F.col("node").alias("product_id"),
