@@ -3,7 +3,8 @@
 Every basket job starts from :func:`clean_order_lines`.  The lines are
 repartitioned once by ``order_id`` before de-duplication, so the de-duplicating
 aggregate and every later per-order step (baskets, pairs, shares) reuse that
-single shuffle instead of re-shuffling on their own keys.
+single shuffle instead of re-shuffling on their own keys.  The number of its
+partitions follows the number of lines, so a task's memory does not grow with them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import BRL_PATTERN, DMY_PATTERN, strip_ws
 from quarry.session import output_root
 from quarry.sources.sinks import write_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, tasks_for
 
 FACT_COLUMNS = ["order_id", "order_date", "user_id", "product_id", "revenue"]
 
@@ -58,18 +59,18 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
                     "raw_revenue", "reject_reason"))
 
 
-def dedupe_by_order(lines: DataFrame) -> DataFrame:
-    """Drop repeated parsed lines with one shuffle keyed on ``order_id``.
+def dedupe_by_order(lines: DataFrame, tasks: int) -> DataFrame:
+    """Drop repeated parsed lines with one shuffle keyed on ``order_id`` into ``tasks`` partitions.
 
     Hash partitioning on ``order_id`` satisfies the distribution any later
     per-order aggregate or self-join needs, so those run without an exchange.
     """
-    return lines.repartition("order_id").dropDuplicates(FACT_COLUMNS)
+    return lines.repartition(tasks, "order_id").dropDuplicates(FACT_COLUMNS)
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """Accepted, typed and de-duplicated order lines (the fact table rows)."""
-    return dedupe_by_order(accepted_lines(parse_order_lines(raw)))
+    return dedupe_by_order(accepted_lines(parse_order_lines(raw)), tasks_for(raw))
 
 
 def read_clean_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -86,11 +87,12 @@ def ingest_order_facts(spark: SparkSession, base: str, out_dir: str | None = Non
     from pyspark.sql import Observation
 
     out = (out_dir or output_root(spark)) + "/orders"
-    parsed = parse_order_lines(read_table(spark, base, "order_facts"))
+    raw = read_table(spark, base, "order_facts")
+    parsed = parse_order_lines(raw)
     write_table(rejected_lines(parsed), f"{out}/fact_orders_rejected")
     seen = Observation("accepted_lines")
     accepted = accepted_lines(parsed).observe(seen, F.count(F.lit(1)).alias("accepted"))
-    write_table(dedupe_by_order(accepted), f"{out}/fact_orders")
+    write_table(dedupe_by_order(accepted, tasks_for(raw)), f"{out}/fact_orders")
     fact = spark.read.parquet(f"{out}/fact_orders")
     rejected = spark.read.parquet(f"{out}/fact_orders_rejected").count()
     accepted_n = seen.get["accepted"]
