@@ -48,7 +48,7 @@ def lines_with_category(spark: SparkSession, base: str) -> DataFrame:
     """Clean lines with the product's trimmed, lower-cased category (NULL if unknown)."""
     products = read_table(spark, base, "products").select(
         "product_id", norm_category("category").alias("category"))
-    return read_clean_lines(spark, base).join(products, "product_id", "left")
+    return read_clean_lines(spark, base).join(F.broadcast(products), "product_id", "left")
 
 
 def category_pair_metrics(spark: SparkSession, base: str) -> DataFrame:
