@@ -107,8 +107,8 @@ def product_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cluster_pair_metrics_of(lines: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Pair metrics between clusters given a (product_id, cluster) mapping."""
-    mapped = lines.join(clusters.select("product_id", F.col("cluster").cast(LongType())),
+    """Pair metrics between clusters given a (product_id, cluster) mapping, which goes to every task."""
+    mapped = lines.join(F.broadcast(clusters.select("product_id", F.col("cluster").cast(LongType()))),
                         "product_id", "left")
     return ops.pair_metrics(mapped, item="cluster", names=("cluster_a", "cluster_b"))
 
