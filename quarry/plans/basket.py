@@ -19,7 +19,7 @@ from quarry.operators.growth import cumulative_lead, growth_fit
 from quarry.plans.orders import read_clean_lines
 from quarry.session import output_root
 from quarry.sources.sinks import write_and_reload, write_table
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, tasks_for
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -158,11 +158,19 @@ def approx_revenue_quantiles(spark: SparkSession, base: str, accuracy: int = 100
 
 
 def monthly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return (lines_with_category(spark, base)
-            .groupBy(F.trunc("order_date", "MM").alias("month"), "category")
-            .agg(F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
-                 F.count_distinct("order_id").alias("order_count"),
-                 F.count_distinct("user_id").alias("store_count")))
+    """Revenue, orders and stores per month and product category.
+
+    Orders are counted where their lines already lie together; only the stores
+    need a shuffle of their own, dealt by the number of lines.
+    """
+    lines = lines_with_category(spark, base).withColumn("month", F.trunc("order_date", "MM"))
+    cell, tasks = ["month", "category"], tasks_for(read_table(spark, base, "order_facts"))
+    orders = lines.groupBy("order_id", *cell).agg(F.sum("revenue").alias("revenue"))
+    stores = lines.select(*cell, "user_id").repartition(tasks, *cell, "user_id").distinct()
+    counted = (orders.select(*cell, "revenue", F.lit(1).alias("order"), F.lit(0).alias("store"))
+               .unionByName(stores.select(*cell, F.lit(1).alias("store")), allowMissingColumns=True))
+    return counted.groupBy(*cell).agg(F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+                                      F.sum("order").alias("order_count"), F.sum("store").alias("store_count"))
 
 
 def lines_with_store(spark: SparkSession, base: str) -> DataFrame:
