@@ -174,10 +174,11 @@ def monthly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lines_with_store(spark: SparkSession, base: str) -> DataFrame:
+    """Clean lines with their store's category and city; the lines stay where their order is."""
     stores = read_table(spark, base, "stores").select(
         "user_id", norm_category("category").alias("store_category"),
         strip_ws("city").alias("store_city"))
-    return read_clean_lines(spark, base).join(stores, "user_id")
+    return read_clean_lines(spark, base).join(F.broadcast(stores), "user_id")
 
 
 def revenue_t_test(spark: SparkSession, base: str, group_a: str = "bar",

@@ -23,3 +23,7 @@ def test_products_go_to_the_lines(no_small_tables, odd):
 
 def test_category_revenue_copies_no_lines(spark, odd):
     assert "Expand" not in plan(basket.monthly_category_revenue(spark, odd))
+
+
+def test_stores_go_to_the_lines(no_small_tables, odd):
+    assert "SortMergeJoin" not in plan(basket.lines_with_store(no_small_tables, odd))
