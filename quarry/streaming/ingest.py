@@ -24,7 +24,7 @@ from quarry.operators import listings as cards
 from quarry.operators import portal
 from quarry.operators import vehicles as prices
 from quarry.plans.orders import FACT_COLUMNS, accepted_lines, log_counts, parse_order_lines, rejected_lines
-from quarry.sources.tables import read_stream
+from quarry.sources.tables import read_stream, tasks_for
 
 
 def files_until_caught_up(stream: DataFrame, checkpoint: str, name: str, path: str) -> None:
@@ -69,16 +69,20 @@ def ingest_order_files(spark: SparkSession, landing: str, fact_path: str, quaran
     table (anti-join; the table is partitioned by month so only the months a
     batch touches are read) and appends them; rejected lines are appended to
     the quarantine with the batch id, skipping a batch already quarantined.
+    The lines are dealt out by order before they are parsed, as one file may
+    be a single task's to read.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        parsed = parse_order_lines(df).persist()
-        new = (accepted_lines(parsed).dropDuplicates(FACT_COLUMNS)
-               .withColumn("order_month", F.trunc("order_date", "MM")))
+        tasks = tasks_for(df)
+        parsed = parse_order_lines(df.repartition(tasks, "order_id")).persist()
+        accepted = accepted_lines(parsed).withColumn("order_month", F.trunc("order_date", "MM"))
+        new = accepted.dropDuplicates(FACT_COLUMNS)
         if _path_exists(spark, fact_path):
-            months = [r[0] for r in new.select("order_month").distinct().collect()]
-            seen = spark.read.parquet(fact_path).where(F.col("order_month").isin(months))
+            months = [r[0] for r in accepted.select("order_month").distinct().collect()]
+            seen = spark.read.parquet(fact_path).where(F.col("order_month").isin(months)).repartition(tasks, "order_id")
             new = new.join(seen, FACT_COLUMNS + ["order_month"], "left_anti")
-        new.write.mode("append").partitionBy("order_month").parquet(fact_path)
+        # A month's lines go to a few large files instead of one from every task.
+        new.hint("rebalance", F.col("order_month")).write.mode("append").partitionBy("order_month").parquet(fact_path)
         rejected = rejected_lines(parsed).withColumn("batch_id", F.lit(batch_id))
         if not _path_exists(spark, f"{quarantine_path}/batch_id={batch_id}"):
             rejected.write.mode("append").partitionBy("batch_id").parquet(quarantine_path)
