@@ -158,9 +158,10 @@ def ingest_portal_pages(spark: SparkSession, landing: str, root: str, checkpoint
     ``pages`` tells what each page held, ``set_aside`` has missing and unknown
     pages with the reason, and ``records/<kind>`` the records.  A batch writes
     ``pages`` last: whatever a stop leaves out is written when it runs again.
+    Reading a page takes long for its size, so pages are dealt out by number.
     """
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = df.dropDuplicates(["page_id"])
+        new = df.repartition(tasks_for(df, 1000), "page_id").dropDuplicates(["page_id"])
         for earlier in finished_batches(spark, f"{root}/pages", batch_id)[:1]:
             seen = spark.read.parquet(f"{root}/pages").where(F.col("batch_id") < batch_id)
             new = new.join(seen, "page_id", "left_anti")
