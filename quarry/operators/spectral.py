@@ -1,7 +1,7 @@
 """Per-clip spectral features with NumPy inside ``mapInPandas``.
 
-Spark spreads the clips over tasks and ships them to Python in Arrow
-batches; each clip gets one short-time Fourier transform shared by all its
+The clips are dealt to tasks by their number, however few files they come
+from, and shipped to Python in Arrow batches; each clip gets one short-time Fourier transform shared by all its
 features.  The mel filter bank and the chroma map are built from their
 formulas (HTK mel scale, equal-tempered pitch classes).
 """
@@ -16,6 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import tasks_for
+
+#: Clips that a task transforms at most, about; Python holds their samples and features at once.
+CLIPS_PER_TASK = 200
+
 
 def _hz_to_mel(f):
     return 2595.0 * np.log10(1.0 + np.asarray(f, dtype=float) / 700.0)
@@ -117,7 +122,8 @@ def spectral_features(clips: DataFrame, ids: tuple[str, ...] = ("clip_id",)) ->
 
     id_schema = ", ".join(f"{k} {clips.schema[k].dataType.simpleString()}" for k in ids)
     schema = id_schema + SCHEMA[len("clip_id long"):]
-    return clips.select(*ids, "sample_rate", "samples").mapInPandas(run, schema)
+    dealt = clips.select(*ids, "sample_rate", "samples").repartition(tasks_for(clips, CLIPS_PER_TASK), *ids)
+    return dealt.mapInPandas(run, schema)
 
 
 def pooled_vector(features: DataFrame) -> Column:
